@@ -57,8 +57,11 @@ def labelled_corpus(spark: SparkSession, labels: DataFrame, comments: DataFrame,
 
 
 def corpus_for(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    return labelled_corpus(
-        spark, tables.labels(spark, root), tables.comments(spark, root), run_folder(spark, root, "labelled_corpus"), refresh
+    path = run_folder(spark, root, "labelled_corpus")
+    inputs = [tables.table_path(root, "stance_labels"), tables.table_path(root, "forum_comments")]
+    return staging.stage(
+        spark, path, lambda: build_labelled_corpus(tables.labels(spark, root), tables.comments(spark, root)),
+        refresh=refresh, upstream=inputs,
     )
 
 
@@ -66,7 +69,10 @@ def vocabulary_for(spark: SparkSession, root: str, refresh: bool = False) -> Dat
     """The classifier vocabulary over all corpus rows, staged."""
     corpus = corpus_for(spark, root, refresh)
     path = run_folder(spark, root, "vocabulary")
-    return staging.stage(spark, path, lambda: terms_ops.vocabulary(corpus.select(BAG), BAG).coalesce(1), refresh=refresh)
+    return staging.stage(
+        spark, path, lambda: terms_ops.vocabulary(corpus.select(BAG), BAG).coalesce(1), refresh=refresh,
+        upstream=[run_folder(spark, root, "labelled_corpus")],
+    )
 
 
 def vectorizer_for(spark: SparkSession, root: str, refresh: bool = False):
@@ -86,7 +92,10 @@ def feature_table_for(spark: SparkSession, root: str, refresh: bool = False) ->
     """The persisted training table, written once and read by both targets."""
     corpus = corpus_for(spark, root, refresh)
     path = run_folder(spark, root, "feature_table")
-    return staging.stage(spark, path, lambda: build_feature_table(corpus, vectorizer_for(spark, root, refresh)), refresh=refresh)
+    return staging.stage(
+        spark, path, lambda: build_feature_table(corpus, vectorizer_for(spark, root, refresh)), refresh=refresh,
+        upstream=[run_folder(spark, root, "labelled_corpus"), run_folder(spark, root, "vocabulary")],
+    )
 
 
 # Jobs of (spark, root).

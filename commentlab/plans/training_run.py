@@ -18,6 +18,7 @@ The fits themselves are Spark ML jobs over the persisted feature table.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -129,9 +130,18 @@ def train_target(table: DataFrame, target: str, label: str, reg_grid=REG_GRID) -
     )
 
 
+# Rows per partition of the cached training table.  Each optimiser step is
+# one Spark job over these partitions; fewer, fuller partitions keep small
+# tables from paying per-task overhead on every step.
+ROWS_PER_PARTITION = 50_000
+
+
 def train_all(table: DataFrame, reg_grid=REG_GRID) -> dict[str, TargetResult]:
     """Train both targets, side by side, from one persisted feature table."""
-    cached = table.select("input_id", "id", "half", "fold", "poslabel", "neglabel", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    slim = table.select("input_id", "id", "half", "fold", "poslabel", "neglabel", "features")
+    rows = slim.count()
+    parts = max(1, min(slim.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
+    cached = slim.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
             futures = {t: pool.submit(train_target, cached, t, label, reg_grid) for t, label in TARGETS}
@@ -153,7 +163,8 @@ def run_training(spark: SparkSession, root: str, refresh: bool = False, reg_grid
     a stopped run."""
     summary_path = corpus_plan.run_folder(spark, root, "training_summary")
     folds_path = corpus_plan.run_folder(spark, root, "cv_folds")
-    if not refresh and is_complete(spark, summary_path) and is_complete(spark, folds_path):
+    upstream = [corpus_plan.run_folder(spark, root, name) for name in ("labelled_corpus", "vocabulary", "feature_table")]
+    if not refresh and is_complete(spark, folds_path) and staging.is_current(spark, summary_path, upstream):
         return spark.read.parquet(summary_path)
     table = corpus_plan.feature_table_for(spark, root, refresh)
     vectorizer = corpus_plan.vectorizer_for(spark, root, refresh)

@@ -74,6 +74,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def completed_at(spark: SparkSession, path: str) -> int | None:
+    """Modification time (ms) of path's _SUCCESS marker, None when absent."""
+    fs, hpath = _fs_and_path(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
+    if not fs.exists(marker):
+        return None
+    return int(fs.getFileStatus(marker).getModificationTime())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

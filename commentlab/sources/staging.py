@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlab.session import is_complete, path_exists
+from commentlab.session import completed_at, path_exists
 
 
 class PathExistsError(RuntimeError):
@@ -37,20 +37,34 @@ def sink_parquet(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame
     return df.sparkSession.read.parquet(path)
 
 
+def is_current(spark: SparkSession, path: str, upstream: list[str] | None = None) -> bool:
+    """Complete, and completed no earlier than every upstream staged table."""
+    done = completed_at(spark, path)
+    if done is None:
+        return False
+    for source in upstream or []:
+        before = completed_at(spark, source)
+        if before is not None and before > done:
+            return False
+    return True
+
+
 def stage(
     spark: SparkSession,
     path: str,
     build: Callable[[], DataFrame],
     refresh: bool = False,
     partition_by: list[str] | None = None,
+    upstream: list[str] | None = None,
 ) -> DataFrame:
     """Return the staged table at path, building and writing it first unless
-    a complete copy is already there.  A partial folder is overwritten.
+    a complete copy is already there.  A partial folder is overwritten, and
+    so is a copy older than one of its `upstream` staged tables.
 
     `build` is only called on a miss, so a hit never touches the raw input.
     The result is always a read of the staged files, which cuts the lineage
     back to the raw input.
     """
-    if refresh or not is_complete(spark, path):
+    if refresh or not is_current(spark, path, upstream):
         write_parquet(build(), path, overwrite=True, partition_by=partition_by)
     return spark.read.parquet(path)
