@@ -53,14 +53,23 @@ CORE_PATTERN = "(?s)" + ALNUM + "(?:.*" + ALNUM + ")?"
 # Leading run of non-alphanumeric characters.
 LEAD_PATTERN = "^" + NOT_ALNUM + "*"
 
-# Whole-text tokenizer, exact when no word carries an apostrophe in its
-# leading or trailing symbols: each match is a word core or a sentence mark.
-FAST_TOKEN_PATTERN = ALNUM + "(?:[^ ]*" + ALNUM + ")?|" + MARK_CLASS
-
-# True when some word has an apostrophe before its first or after its last
-# letter or digit; such rows need the word-by-word rule.
-EDGE_APOSTROPHE = (
-    "(?:^| )[^\\p{L}\\p{N} ]*'|'[^\\p{L}\\p{N} ]*(?: |$)"
+# Whole-text tokenizer: each match is a word core with the apostrophes
+# directly around it, or a sentence mark.  It equals the word rule on every
+# word whose edge apostrophes all touch the core.
+FAST_TOKEN_PATTERN = "'*" + ALNUM + "(?:[^ ]*" + ALNUM + ")?'*|" + MARK_CLASS
+
+# Words the whole-text tokenizer would get wrong: an edge apostrophe with
+# another edge symbol between it and the core (lead or trail), or a word
+# without letters or digits that holds an apostrophe.  Rows with such a word
+# are tokenized word by word.
+_EDGE = "[^\\p{L}\\p{N} ]"
+_EDGE_NOT_APOSTROPHE = "[^\\p{L}\\p{N}' ]"
+MISPLACED_APOSTROPHE = "|".join(
+    [
+        "(?:^| )" + _EDGE + "*'" + _EDGE + "*" + _EDGE_NOT_APOSTROPHE + "'*" + ALNUM,
+        ALNUM + "'*" + _EDGE_NOT_APOSTROPHE + _EDGE + "*'" + _EDGE + "*(?: |$)",
+        "(?:^| )" + _EDGE + "*'" + _EDGE + "*(?: |$)",
+    ]
 )
 
 
@@ -122,14 +131,14 @@ def tokenize_words(words: str | Column) -> Column:
 def tokenize_text(text: str | Column) -> Column:
     """Tokens of a cleaned text (steps 5 and 6).
 
-    Rows without an edge apostrophe take one regular-expression scan of the
-    whole text; the others are split into words and tokenized word by word.
-    Both give the same tokens on rows of the first kind.
+    Most rows take one regular-expression scan of the whole text; rows with
+    a misplaced edge apostrophe are split into words and tokenized word by
+    word.  Both give the same tokens on rows of the first kind.
     """
     t = _col(text)
     return (
         F.when(t.isNull(), F.lit(None))
-        .when(~t.rlike(EDGE_APOSTROPHE), F.regexp_extract_all(t, F.lit(FAST_TOKEN_PATTERN), 0))
+        .when(~t.rlike(MISPLACED_APOSTROPHE), F.regexp_extract_all(t, F.lit(FAST_TOKEN_PATTERN), 0))
         .otherwise(tokenize_words(split_words(t)))
     )
 
