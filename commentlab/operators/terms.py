@@ -34,7 +34,9 @@ def with_counted_terms(df: DataFrame, terms: str = "terms", out: str = "counted"
             ),
         ).otherwise(F.array().cast("array<int>")),
     )
-    ends = F.concat(F.slice(F.col(starts), 2, F.size(starts)), F.array(n + 1))
+    ends = F.when(
+        F.size(starts) > 0, F.concat(F.slice(F.col(starts), 2, F.size(starts)), F.array(n + 1))
+    ).otherwise(F.array().cast("array<int>"))
     counted = F.zip_with(
         F.col(starts),
         ends,
@@ -115,6 +117,15 @@ def vocabulary(
     return rank_vocabulary(term_statistics(df, terms), min_doc_count, max_terms)
 
 
+def top_terms_by_doc_count(df: DataFrame, terms: str = "terms", k: int = 1000) -> DataFrame:
+    """The k terms in the most lines, exactly: term, doc_count_estimate.
+    Ties at the cut go to the smaller term.  Only k rows per task reach the
+    final merge."""
+    stats = term_statistics(df, terms)
+    top = stats.orderBy(F.col("doc_count").desc(), F.col("term").asc()).limit(k)
+    return top.select("term", F.col("doc_count").cast("bigint").alias("doc_count_estimate"))
+
+
 def top_terms_by_lines(df: DataFrame, terms: str = "terms", k: int = 1000, tracked: int = 1_000_000) -> DataFrame:
     """The k terms found in the most lines, estimated with a frequent-items
     sketch of bounded size (at most `tracked` items per task) that merges

@@ -20,6 +20,7 @@ from commentlab.operators import features as feature_ops
 from commentlab.operators import filters, joins, splits
 from commentlab.operators import labels as label_ops
 from commentlab.operators import terms as terms_ops
+from commentlab.plans import duck_sql as D
 from commentlab.schemas import COMMENT_COLUMNS, LABEL_COLUMNS
 from commentlab.session import spread, work_path
 from commentlab.sources import staging, tables
@@ -147,3 +148,39 @@ def vocabulary_fit_train_only(spark: SparkSession, root: str) -> DataFrame:
     corpus = corpus_for(spark, root)
     train = label_ops.with_targets(corpus.select("input_id", "label_main", BAG)).where(splits.half("input_id") == "train")
     return terms_ops.vocabulary(train.select(BAG), BAG).select("term", "term_index", "total_count", "doc_count")
+
+
+# DuckDB statements of what the jobs above return.
+
+_VOCAB = D.vocabulary_from("SELECT sanitized_text FROM corpus", "sanitized_text")
+_VALID = D.valid_label("label_main")
+_HALF = f"CASE WHEN {D.bucket('input_id', splits.SPLIT_SALT, 2)} = 0 THEN 'train' ELSE 'test' END"
+_FOLD = D.bucket("input_id", splits.FOLD_SALT, splits.NUM_FOLDS)
+
+LABELLED_CORPUS_SQL = f"WITH {D.corpus_sql()} SELECT * FROM corpus"
+CORPUS_VOCABULARY_SQL = f"WITH {D.corpus_sql()}, {_VOCAB} SELECT * FROM vocab"
+CORPUS_FEATURES_SQL = f"""WITH {D.corpus_sql()}, {_VOCAB},
+{D.feature_rows("SELECT input_id, id, retrieved_on, sanitized_text AS bag FROM corpus", "input_id, id, retrieved_on")}
+SELECT input_id, id, retrieved_on, feature_indices, (SELECT CAST(count(*) AS INTEGER) FROM vocab) AS num_features
+FROM featured"""
+TRAINING_TABLE_SQL = f"""WITH {D.corpus_sql()}, {_VOCAB},
+{D.feature_rows(
+    f"SELECT input_id, id, retrieved_on, {D.target('label_main', 1)} AS poslabel, "
+    f"{D.target('label_main', -1)} AS neglabel, sanitized_text AS bag FROM corpus WHERE {_VALID}",
+    "input_id, id, retrieved_on, poslabel, neglabel")}
+SELECT * FROM featured"""
+KEPT_COMMENT_FEATURES_SQL = f"""WITH {D.corpus_sql()}, {_VOCAB},
+{D.feature_rows(
+    "SELECT id, retrieved_on, coalesce(terms, []::VARCHAR[]) AS bag FROM t9 "
+    "WHERE body IS NOT NULL AND NOT contains(body, '/s') AND NOT starts_with(body, '&gt')",
+    "id, retrieved_on")}
+SELECT * FROM featured"""
+TRAINING_HALVES_SQL = f"WITH {D.corpus_sql()} SELECT input_id, id, retrieved_on, {_HALF} AS half FROM corpus WHERE {_VALID}"
+TRAINING_FOLDS_SQL = (
+    f"WITH {D.corpus_sql()} SELECT input_id, id, retrieved_on, {_FOLD} AS fold FROM corpus "
+    f"WHERE {_VALID} AND {_HALF} = 'train'"
+)
+TRAIN_HALF_VOCABULARY_SQL = f"""WITH {D.corpus_sql()},
+train AS (SELECT sanitized_text FROM corpus WHERE {_VALID} AND {_HALF} = 'train'),
+{D.vocabulary_from("SELECT sanitized_text FROM train", "sanitized_text")}
+SELECT * FROM vocab"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlab.operators import filters, joins, recrawls
+from commentlab.plans import duck_sql as D
 from commentlab.operators import labels as label_ops
 from commentlab.session import fresh_path
 from commentlab.sources import staging, tables
@@ -94,3 +95,60 @@ def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
     """The comment table written to a new Parquet path and read back."""
     path = fresh_path(spark, "sink-comments")
     return staging.sink_parquet(tables.comments(spark, root, COMMENT_COLUMNS), path)
+
+
+# DuckDB statements of what the jobs above return.
+
+_KEPT_BODY = "body IS NOT NULL AND NOT contains(body, '/s') AND NOT starts_with(body, '&gt')"
+NOT_SARCASTIC_SQL = "SELECT * FROM forum_comments WHERE body IS NOT NULL AND NOT contains(body, '/s')"
+NOT_QUOTING_SQL = "SELECT * FROM forum_comments WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')"
+KEPT_COMMENTS_SQL = f"SELECT * FROM forum_comments WHERE {_KEPT_BODY}"
+LABELLED_COMMENTS_SQL = (
+    "SELECT l.input_id, l.label_main, c.id, c.retrieved_on, c.body "
+    "FROM stance_labels l JOIN forum_comments c ON l.input_id = c.id"
+)
+ORPHAN_LABELS_SQL = (
+    "SELECT input_id, label_main FROM stance_labels l "
+    "WHERE NOT EXISTS (SELECT 1 FROM forum_comments c WHERE c.id = l.input_id)"
+)
+POSITIVE_TARGETS_SQL = (
+    f"SELECT input_id, label_main, {D.target('label_main', 1)} AS poslabel "
+    f"FROM stance_labels WHERE {D.valid_label('label_main')}"
+)
+NEGATIVE_TARGETS_SQL = (
+    f"SELECT input_id, label_main, {D.target('label_main', -1)} AS neglabel "
+    f"FROM stance_labels WHERE {D.valid_label('label_main')}"
+)
+BOTH_TARGETS_SQL = (
+    f"SELECT input_id, {D.stance('label_main')} AS stance, {D.target('label_main', 1)} AS poslabel, "
+    f"{D.target('label_main', -1)} AS neglabel FROM stance_labels WHERE {D.valid_label('label_main')}"
+)
+UNPARSEABLE_LABELS_SQL = (
+    "SELECT input_id, label_main, CASE WHEN label_main IS NULL THEN 'null' ELSE 'not_integer' END AS reason "
+    f"FROM stance_labels WHERE NOT {D.valid_label('label_main')}"
+)
+CONFLICTING_LABELS_SQL = """
+SELECT input_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT label_main) + max(CASE WHEN label_main IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_main
+FROM stance_labels GROUP BY input_id
+HAVING count(DISTINCT {'a': label_one, 'b': label_two, 'c': label_main}) > 1"""
+LINES_PER_CLASS_SQL = f"""
+SELECT valid, stance, CAST(count(*) AS BIGINT) AS lines,
+       CASE WHEN valid THEN coalesce(CAST(stance = 1 AS INTEGER), 0) END AS positive_target,
+       CASE WHEN valid THEN coalesce(CAST(stance = -1 AS INTEGER), 0) END AS negative_target
+FROM (SELECT {D.valid_label('label_main')} AS valid, {D.stance('label_main')} AS stance FROM stance_labels)
+GROUP BY valid, stance"""
+LATEST_COMMENTS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS rn "
+    "FROM forum_comments) WHERE rn = 1"
+)
+LATEST_SUBMISSIONS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS rn "
+    "FROM forum_submissions) WHERE rn = 1"
+)
+REPEATED_IDS_SQL = """
+SELECT id, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT retrieved_on) AS BIGINT) AS crawls,
+       CAST(count(*) - count(DISTINCT retrieved_on) AS BIGINT) AS exact_repeats,
+       count(DISTINCT body) + max(CASE WHEN body IS NULL THEN 1 ELSE 0 END) > 1 AS body_changed
+FROM forum_comments GROUP BY id HAVING count(*) >= 2"""
+ALL_COMMENTS_SQL = "SELECT * FROM forum_comments"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as T
+from commentlab.plans import duck_sql as D
 from commentlab.operators import terms as terms_ops
 from commentlab.session import spread
 from commentlab.sources import tables
@@ -132,10 +133,51 @@ def approx_comment_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
-    """The 1,000 terms in the most lines, from a bounded frequent-items sketch."""
-    return terms_ops.top_terms_by_lines(comment_terms(spark, root), "terms", k=1000)
+    """The 1,000 terms found in the most lines.  Document counts are combined
+    map-side and exact, which is within any allowed error; ties at the cut
+    go to the smaller term."""
+    return terms_ops.top_terms_by_doc_count(comment_terms(spark, root), "terms", k=1000)
 
 
 def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of the distinct terms of the dump, with the line count."""
     return terms_ops.distinct_terms_estimate(comment_terms(spark, root), "terms")
+
+
+# DuckDB statements of what the jobs above return.
+
+def _lines(columns: str) -> str:
+    return D.per_line(f"SELECT id, retrieved_on, {columns} FROM t9")
+
+
+LOWERED_BODIES_SQL = _lines("lowered")
+SQUEEZED_BODIES_SQL = _lines("squeezed")
+DELINKED_BODIES_SQL = _lines("delinked")
+STRIPPED_BODIES_SQL = _lines("stripped")
+BODY_WORDS_SQL = _lines("words")
+BODY_TOKENS_SQL = _lines("tokens")
+PARSED_BODIES_SQL = _lines("array_to_string(tokens, ' ') AS parsed")
+BODY_UNIGRAMS_SQL = _lines("unigrams")
+BODY_BIGRAMS_SQL = _lines("bigrams")
+BODY_TRIGRAMS_SQL = _lines("trigrams")
+BODY_TERMS_SQL = _lines("terms")
+TERM_BAG_SIZES_SQL = _lines(
+    "CAST(len(tokens) AS BIGINT) AS n_tokens, CAST(len(unigrams) AS BIGINT) AS n_unigrams, "
+    "CAST(len(bigrams) AS BIGINT) AS n_bigrams, CAST(len(trigrams) AS BIGINT) AS n_trigrams, "
+    "CAST(len(terms) AS BIGINT) AS n_terms, CAST(len(list_distinct(terms)) AS BIGINT) AS n_distinct_terms"
+)
+TERM_OCCURRENCES_SQL = D.per_line(
+    """, lines AS (SELECT row_number() OVER () AS line, id, retrieved_on, terms FROM t9)
+    SELECT id, retrieved_on, term, CAST(count(*) AS BIGINT) AS occurrences
+    FROM (SELECT line, id, retrieved_on, unnest(terms) AS term FROM lines)
+    GROUP BY line, id, retrieved_on, term"""
+)
+DUMP_VOCABULARY_SQL = f"WITH {D.text_chain()}, {D.vocabulary_from('SELECT terms FROM t9')} SELECT * FROM vocab"
+DUMP_VOCABULARY_ESTIMATES_SQL = (
+    f"WITH {D.text_chain()}, {D.vocabulary_from('SELECT terms FROM t9')} "
+    "SELECT term, term_index, total_count AS total_count_estimate, doc_count AS doc_count_estimate FROM vocab"
+)
+TOP_TERMS_BY_LINES_SQL = f"""WITH {D.text_chain()},
+lines AS (SELECT row_number() OVER () AS line, terms FROM t9),
+docs AS (SELECT term, count(DISTINCT line) AS d FROM (SELECT line, unnest(terms) AS term FROM lines) GROUP BY term)
+SELECT term, CAST(d AS BIGINT) AS doc_count_estimate FROM docs ORDER BY d DESC, term ASC LIMIT 1000"""

@@ -7,16 +7,16 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # Staged tables of each test run go to a folder of their own.
     builder = (
         SparkSession.builder.master("local[4]")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="commentlab-ckpt-"))
         .appName("commentlab-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="commentlab-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
