@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentlab.plans import corpus as corpus_plan
 from commentlab.plans import training_run
+from commentlab.schemas import COMMENT_COLUMNS
 from commentlab.sources import raw, staging
 
 
@@ -31,8 +32,11 @@ def stage_raw_labels(spark: SparkSession, raw_path: str, staged_path: str, refre
 
 
 def scan_json_comments(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw comment dump with its schema inferred from every line."""
-    return raw.read_json_lines(spark, raw_path, schema=None)
+    """The raw comment dump with its schema inferred from every line.
+    Known columns come first in their usual order, then any others."""
+    df = raw.read_json_lines(spark, raw_path, schema=None)
+    known = [c for c in COMMENT_COLUMNS if c in df.columns]
+    return df.select(*known, *[c for c in df.columns if c not in known])
 
 
 def train_from_raw(spark: SparkSession, comments_path: str, labels_path: str, run_root: str, refresh: bool = False) -> DataFrame:

@@ -52,12 +52,14 @@ def write_json_lines(df: DataFrame, path: str, compression: str | None = "bzip2"
 
 
 def write_labels_csv(df: DataFrame, path: str) -> None:
-    """Export labels as one CSV file with a header; NULL is an empty field
-    and the empty string is written quoted."""
+    """Export labels as one CSV file with a header; NULL is an empty field,
+    the empty string is written quoted and surrounding spaces are kept."""
     (
         df.coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
