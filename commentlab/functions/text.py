@@ -138,7 +138,7 @@ def tokenize_text(text: str | Column) -> Column:
     t = _col(text)
     return (
         F.when(t.isNull(), F.lit(None))
-        .when(~t.rlike(MISPLACED_APOSTROPHE), F.regexp_extract_all(t, F.lit(FAST_TOKEN_PATTERN), 0))
+        .when(~t.contains("'") | ~t.rlike(MISPLACED_APOSTROPHE), F.regexp_extract_all(t, F.lit(FAST_TOKEN_PATTERN), 0))
         .otherwise(tokenize_words(split_words(t)))
     )
 

@@ -22,9 +22,12 @@ def class_counts(df: DataFrame, label: str) -> tuple[int, int]:
     return int(row["p"] or 0), int(row["n"] or 0)
 
 
-def area_under_roc(df: DataFrame, score: str, label: str, num_bins: int = 0) -> float | None:
-    """AUC of `score` for the 0/1 `label`; None when a class is absent."""
-    positives, negatives = class_counts(df, label)
+def area_under_roc(
+    df: DataFrame, score: str, label: str, num_bins: int = 0, counts: tuple[int, int] | None = None
+) -> float | None:
+    """AUC of `score` for the 0/1 `label`; None when a class is absent.
+    `counts` (positives, negatives), when known, saves a pass."""
+    positives, negatives = counts if counts is not None else class_counts(df, label)
     if positives == 0 or negatives == 0:
         return None
     scored = df.select(F.col(score).cast("double").alias("__score"), F.col(label).cast("double").alias("__label"))

@@ -113,3 +113,29 @@ def score_text(model: PipelineModel, df: DataFrame, prefix: str) -> DataFrame:
     out = out.withColumn(f"{prefix}_probability", prob)
     out = out.withColumn(f"{prefix}_pred", (F.col(f"{prefix}_probability") > threshold).cast("int"))
     return out.drop(bag, feats, f"__{prefix}_prob", f"__{prefix}_raw", f"__{prefix}_p")
+
+
+def score_text_many(named: dict[str, PipelineModel], df: DataFrame) -> DataFrame:
+    """Apply several saved pipelines to the same raw text, appending
+    <name>_probability and <name>_pred for each.  The term bag is built once,
+    and pipelines that share a vocabulary share one feature vector."""
+    first = next(iter(named.values()))
+    text_col = first.stages[0].getInputCol()
+    bag = "__bag"
+    out = TermBagTransformer(inputCol=text_col, outputCol=bag).transform(df)
+    vectors: dict[tuple[str, ...], str] = {}
+    drop = [bag]
+    for name, model in named.items():
+        vectorizer, classifier = pipeline_parts(model)
+        key = tuple(vectorizer.vocabulary)
+        if key not in vectors:
+            vectors[key] = f"__features_{len(vectors)}"
+            out = vectorizer.copy().setInputCol(bag).setOutputCol(vectors[key]).transform(out)
+            drop.append(vectors[key])
+        m = classifier.copy()
+        m.setFeaturesCol(vectors[key]).setProbabilityCol(f"__{name}_prob").setRawPredictionCol(f"__{name}_raw").setPredictionCol(f"__{name}_p")
+        out = m.transform(out)
+        out = out.withColumn(f"{name}_probability", vector_to_array(F.col(f"__{name}_prob"))[1])
+        out = out.withColumn(f"{name}_pred", (F.col(f"{name}_probability") > classifier.getThreshold()).cast("int"))
+        drop += [f"__{name}_prob", f"__{name}_raw", f"__{name}_p"]
+    return out.drop(*drop)

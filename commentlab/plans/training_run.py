@@ -77,27 +77,50 @@ def _mean(values: list[float | None]) -> float | None:
     return sum(kept) / len(kept) if kept else None
 
 
-def fit_target(train: DataFrame, label: str, reg_param: float, max_iter: int = models.MAX_ITER, tol: float = 1e-6) -> LogisticRegressionModel:
-    """Fit one classifier; refuses a training set with a single class."""
-    positives, negatives = evaluation.class_counts(train, label)
+def fit_target(
+    train: DataFrame, label: str, reg_param: float, max_iter: int = models.MAX_ITER, tol: float = 1e-6,
+    counts: tuple[int, int] | None = None,
+) -> LogisticRegressionModel:
+    """Fit one classifier; refuses a training set with a single class.
+    `counts` (positives, negatives) skips counting them again."""
+    positives, negatives = counts if counts is not None else evaluation.class_counts(train, label)
     if positives == 0 or negatives == 0:
         raise ValueError(f"{label}: the training rows hold only one class")
     return models.logistic(label, reg_param, max_iter, tol).fit(train)
 
 
-def auc_of(model: LogisticRegressionModel, rows: DataFrame, label: str, num_bins: int = 0) -> float | None:
-    return evaluation.area_under_roc(models.score_features(model, rows, "__score"), "__score", label, num_bins)
+def auc_of(
+    model: LogisticRegressionModel, rows: DataFrame, label: str, num_bins: int = 0, counts: tuple[int, int] | None = None
+) -> float | None:
+    scored = models.score_features(model, rows, "__score")
+    return evaluation.area_under_roc(scored, "__score", label, num_bins, counts)
 
 
-def cross_validate(train: DataFrame, label: str, reg_grid=REG_GRID, folds: int = NUM_FOLDS, parallelism: int = 4):
+def fold_counts(table: DataFrame) -> dict[tuple[str, int], dict[str, int]]:
+    """Rows and positives per (half, fold) and target, in one job."""
+    sums = [F.sum(label).alias(label) for _, label in TARGETS]
+    rows = table.groupBy("half", "fold").agg(F.count(F.lit(1)).alias("rows"), *sums).collect()
+    return {(r["half"], r["fold"]): {"rows": r["rows"], **{label: r[label] or 0 for _, label in TARGETS}} for r in rows}
+
+
+def _counts(stats, label: str, keep) -> tuple[int, int]:
+    chosen = [v for k, v in stats.items() if keep(k)]
+    positives = sum(v[label] for v in chosen)
+    return positives, sum(v["rows"] for v in chosen) - positives
+
+
+def cross_validate(train: DataFrame, label: str, reg_grid=REG_GRID, folds: int = NUM_FOLDS, parallelism: int = 4, stats=None):
     """Per grid value and fold: fit on the other folds, AUC on this one.
     Returns [(reg_param, fold, rows, auc)]."""
-    fold_rows = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+    stats = stats if stats is not None else fold_counts(train)
 
     def one(task):
         reg, k = task
-        fitted = fit_target(train.where(F.col("fold") != k), label, reg)
-        return reg, k, int(fold_rows.get(k, 0)), auc_of(fitted, train.where(F.col("fold") == k), label)
+        fit_counts = _counts(stats, label, lambda key: key[0] == "train" and key[1] != k)
+        held_counts = _counts(stats, label, lambda key: key[0] == "train" and key[1] == k)
+        fitted = fit_target(train.where(F.col("fold") != k), label, reg, counts=fit_counts)
+        auc = auc_of(fitted, train.where(F.col("fold") == k), label, counts=held_counts)
+        return reg, k, int(sum(held_counts)), auc
 
     tasks = [(reg, k) for reg in reg_grid for k in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -111,21 +134,24 @@ def choose_reg_param(fold_results, reg_grid=REG_GRID) -> tuple[float, dict[float
     return best, means
 
 
-def train_target(table: DataFrame, target: str, label: str, reg_grid=REG_GRID) -> TargetResult:
+def train_target(table: DataFrame, target: str, label: str, reg_grid=REG_GRID, stats=None) -> TargetResult:
+    stats = stats if stats is not None else fold_counts(table)
     train = table.where(F.col("half") == "train")
     test = table.where(F.col("half") == "test")
-    fold_results = cross_validate(train, label, reg_grid)
+    fold_results = cross_validate(train, label, reg_grid, stats=stats)
     best, means = choose_reg_param(fold_results, reg_grid)
-    model = fit_target(train, label, best)
+    train_counts = _counts(stats, label, lambda key: key[0] == "train")
+    test_counts = _counts(stats, label, lambda key: key[0] == "test")
+    model = fit_target(train, label, best, counts=train_counts)
     return TargetResult(
         target=target,
         label=label,
         reg_param=best,
         model=model,
         cv_auc=means[best],
-        test_auc=auc_of(model, test, label),
-        train_rows=train.count(),
-        test_rows=test.count(),
+        test_auc=auc_of(model, test, label, counts=test_counts),
+        train_rows=sum(train_counts),
+        test_rows=sum(test_counts),
         folds=fold_results,
     )
 
@@ -143,8 +169,9 @@ def train_all(table: DataFrame, reg_grid=REG_GRID) -> dict[str, TargetResult]:
     parts = max(1, min(slim.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
     cached = slim.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        stats = fold_counts(cached)
         with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
-            futures = {t: pool.submit(train_target, cached, t, label, reg_grid) for t, label in TARGETS}
+            futures = {t: pool.submit(train_target, cached, t, label, reg_grid, stats) for t, label in TARGETS}
             return {t: f.result() for t, f in futures.items()}
     finally:
         cached.unpersist()
