@@ -75,3 +75,33 @@ def test_feature_indices_match_the_vector(spark):
     vec = features.binary_vectorizer(["a", "b", "c"])
     got = [r["feature_indices"] for r in features.with_feature_indices(df, vec).collect()]
     assert got == [[0, 1], []]
+
+
+def test_stance_summaries_agree_with_scores(spark, data_root):
+    import os
+
+    from commentlab.operators import recrawls
+    from commentlab.plans import model_reports as M
+
+    root = os.path.join(data_root, "sf0.001")
+    by_community = {r["community"]: r for r in M.stance_by_community(spark, root).collect()}
+    scored = M.scored_latest_comments(spark, root, ["community"]).collect()
+    assert sum(r["comments"] for r in by_community.values()) == len(scored)
+    latest = recrawls.latest_copy(spark.read.parquet(os.path.join(root, "forum_comments.parquet"))).count()
+    assert len(scored) <= latest
+    for community, r in by_community.items():
+        mine = [s for s in scored if s["community"] == community]
+        assert r["predicted_positive"] == sum(s["pos_pred"] for s in mine)
+        assert r["mean_neg_probability"] == pytest.approx(sum(s["neg_probability"] for s in mine) / len(mine))
+    by_day = M.stance_by_day(spark, root).collect()
+    assert sum(r["comments"] for r in by_day) == len(scored)
+
+
+def test_refit_does_not_depend_on_partitioning(spark):
+    df = planted(spark, 600)
+    vec = features.binary_vectorizer(["good", "bad"] + [f"w{i}" for i in range(31)])
+    table = vec.transform(df)
+    a = models.logistic("poslabel").fit(table.coalesce(1))
+    b = models.logistic("poslabel").fit(table.repartition(5).sortWithinPartitions("input_id"))
+    for x, y in zip(list(a.coefficients) + [a.intercept], list(b.coefficients) + [b.intercept]):
+        assert abs(x - y) <= 1e-6 * max(1.0, abs(x))
