@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlab.session import fresh_path
+
 # The largest vocabulary kept, as in Spark ML's CountVectorizer default.
 MAX_VOCABULARY = 1 << 18
 MIN_DOC_COUNT = 10
@@ -65,24 +67,36 @@ def term_statistics(df: DataFrame, terms: str = "terms") -> DataFrame:
     )
 
 
+# Largest number of rows the final top-k merge may receive (tasks times k)
+# before the cut is first narrowed with a histogram of total counts.
+MAX_TOP_K_FAN_IN = 20_000_000
+
+
 def rank_vocabulary(
     stats: DataFrame,
     min_doc_count: int = MIN_DOC_COUNT,
     max_terms: int = MAX_VOCABULARY,
+    path: str | None = None,
     total: str = "total_count",
     doc: str = "doc_count",
 ) -> DataFrame:
     """Keep terms with doc >= min_doc_count, rank them by total descending and
     term ascending, keep the first max_terms and number them from 0.
 
-    The cut is found from a histogram of total counts, so only terms that can
-    still make the cut reach the final single-task ranking, and that ranking
-    never holds more than max_terms rows plus the ties at the boundary.  The
-    result is written to the checkpoint folder; it is small and reused.
+    The ranking is a top-k: every task keeps its best max_terms rows and one
+    task merges them.  When tasks times max_terms could exceed
+    MAX_TOP_K_FAN_IN, the smallest total count that can still make the cut
+    is found first from a histogram of total counts, and only terms at or
+    above it are ranked.  The result, at most max_terms rows, is written to
+    `path` (a fresh folder under the checkpoint folder by default) and read
+    back, which cuts the lineage.
     """
-    kept = stats.where(F.col(doc) >= min_doc_count).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        hist = kept.groupBy(total).agg(F.count(F.lit(1)).alias("__terms"))
+    spark = stats.sparkSession
+    kept = stats.where(F.col(doc) >= min_doc_count)
+    cached = None
+    if kept.rdd.getNumPartitions() * max_terms > MAX_TOP_K_FAN_IN:
+        cached = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        hist = cached.groupBy(total).agg(F.count(F.lit(1)).alias("__terms"))
         from_top = Window.orderBy(F.col(total).desc()).rowsBetween(Window.unboundedPreceding, 0)
         boundary = (
             hist.withColumn("__at_least", F.sum("__terms").over(from_top))
@@ -91,8 +105,9 @@ def rank_vocabulary(
             .first()
         )
         cut = boundary["cut"] if boundary is not None else None
-        candidates = kept if cut is None else kept.where(F.col(total) >= cut)
-        ranked = candidates.orderBy(F.col(total).desc(), F.col("term").asc()).limit(max_terms)
+        kept = cached if cut is None else cached.where(F.col(total) >= cut)
+    try:
+        ranked = kept.orderBy(F.col(total).desc(), F.col("term").asc()).limit(max_terms)
         order = Window.orderBy(F.col(total).desc(), F.col("term").asc())
         vocab = ranked.select(
             "term",
@@ -100,10 +115,12 @@ def rank_vocabulary(
             F.col(total).cast("bigint").alias(total),
             F.col(doc).cast("bigint").alias(doc),
         )
-        vocab = vocab.checkpoint(eager=True)
+        target = path or fresh_path(spark, "vocabulary")
+        vocab.coalesce(1).write.mode("overwrite").parquet(target)
     finally:
-        kept.unpersist()
-    return vocab
+        if cached is not None:
+            cached.unpersist()
+    return spark.read.parquet(target)
 
 
 def vocabulary(
@@ -111,10 +128,11 @@ def vocabulary(
     terms: str = "terms",
     min_doc_count: int = MIN_DOC_COUNT,
     max_terms: int = MAX_VOCABULARY,
+    path: str | None = None,
 ) -> DataFrame:
     """Terms in at least min_doc_count lines, ranked by total count:
     term, term_index, total_count, doc_count."""
-    return rank_vocabulary(term_statistics(df, terms), min_doc_count, max_terms)
+    return rank_vocabulary(term_statistics(df, terms), min_doc_count, max_terms, path)
 
 
 def top_terms_by_doc_count(df: DataFrame, terms: str = "terms", k: int = 1000) -> DataFrame:

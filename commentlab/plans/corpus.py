@@ -70,10 +70,9 @@ def vocabulary_for(spark: SparkSession, root: str, refresh: bool = False) -> Dat
     """The classifier vocabulary over all corpus rows, staged."""
     corpus = corpus_for(spark, root, refresh)
     path = run_folder(spark, root, "vocabulary")
-    return staging.stage(
-        spark, path, lambda: terms_ops.vocabulary(corpus.select(BAG), BAG).coalesce(1), refresh=refresh,
-        upstream=[run_folder(spark, root, "labelled_corpus")],
-    )
+    if refresh or not staging.is_current(spark, path, [run_folder(spark, root, "labelled_corpus")]):
+        terms_ops.vocabulary(corpus.select(BAG), BAG, path=path)
+    return spark.read.parquet(path)
 
 
 def vectorizer_for(spark: SparkSession, root: str, refresh: bool = False):

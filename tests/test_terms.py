@@ -37,7 +37,13 @@ def test_occurrences_match_counter(spark):
     assert got == want
 
 
-def test_vocabulary_ranks_and_cut(spark):
+import pytest
+
+
+@pytest.mark.parametrize("fan_in", [TO.MAX_TOP_K_FAN_IN, 0])
+def test_vocabulary_ranks_and_cut(spark, monkeypatch, fan_in):
+    # fan_in 0 forces the histogram cut before the top-k merge.
+    monkeypatch.setattr(TO, "MAX_TOP_K_FAN_IN", fan_in)
     rows = bags(11, 500)
     df = spark.createDataFrame(rows, "k int, terms array<string>").repartition(4)
     doc, total = brute_stats(rows)
