@@ -94,7 +94,9 @@ def rank_vocabulary(
     spark = stats.sparkSession
     kept = stats.where(F.col(doc) >= min_doc_count)
     cached = None
-    if kept.rdd.getNumPartitions() * max_terms > MAX_TOP_K_FAN_IN:
+    # The per-term aggregate has at most spark.sql.shuffle.partitions tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks * max_terms > MAX_TOP_K_FAN_IN:
         cached = kept.persist(StorageLevel.MEMORY_AND_DISK)
         hist = cached.groupBy(total).agg(F.count(F.lit(1)).alias("__terms"))
         from_top = Window.orderBy(F.col(total).desc()).rowsBetween(Window.unboundedPreceding, 0)

@@ -109,7 +109,7 @@ def _counts(stats, label: str, keep) -> tuple[int, int]:
     return positives, sum(v["rows"] for v in chosen) - positives
 
 
-def cross_validate(train: DataFrame, label: str, reg_grid=REG_GRID, folds: int = NUM_FOLDS, parallelism: int = 4, stats=None):
+def cross_validate(train: DataFrame, label: str, reg_grid=REG_GRID, folds: int = NUM_FOLDS, parallelism: int = NUM_FOLDS, stats=None):
     """Per grid value and fold: fit on the other folds, AUC on this one.
     Returns [(reg_param, fold, rows, auc)]."""
     stats = stats if stats is not None else fold_counts(train)

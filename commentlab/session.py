@@ -103,7 +103,8 @@ def spread(df: DataFrame, min_partitions: int | None = None, basis: DataFrame |
     inputs already have enough splits and pass through without a shuffle.
 
     With `basis`, the decision is taken on that (scan) DataFrame instead,
-    for a df whose partition count adaptive execution decides only later.
+    for a df whose partition count adaptive execution decides only later:
+    asking an adaptive plan with a shuffle for its partitions runs it.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     probe = basis if basis is not None else df
