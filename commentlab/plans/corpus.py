@@ -9,6 +9,7 @@ one stage, not the whole chain back to the raw comments.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -30,12 +31,26 @@ CORPUS_COLUMNS = LABEL_COLUMNS + COMMENT_COLUMNS + [BAG]
 FEATURE_COLUMNS = ["input_id", "id", "retrieved_on", "stance", "poslabel", "neglabel", "half", "fold", "features", "feature_indices"]
 
 
+@functools.cache
+def code_version() -> str:
+    """Digest of this package's source: staged tables built by other code
+    are never mistaken for current ones."""
+    digest = hashlib.sha1()
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode() + b"\0" + fh.read())
+    return digest.hexdigest()[:8]
+
+
 def run_folder(spark: SparkSession, root: str, *parts: str) -> str:
-    """Work folder for the tables staged from one input root."""
+    """Work folder for the tables staged from one input root by this
+    version of the code."""
     absolute = os.path.abspath(root) if "://" not in root else root
     name = os.path.basename(absolute.rstrip("/")) or "root"
     digest = hashlib.sha1(absolute.encode()).hexdigest()[:10]
-    return work_path(spark, "staged", f"{name}-{digest}", *parts)
+    return work_path(spark, "staged", f"{name}-{digest}-{code_version()}", *parts)
 
 
 def with_term_bag(df: DataFrame, body: str = "body", out: str = BAG) -> DataFrame:
