@@ -1,11 +1,13 @@
 """A Parquet table holding the latest crawled copy of each item, kept up to
 date by upserts.
 
-The table is partitioned into hash buckets of the id.  An upsert rewrites
-only the buckets its batch touches, with Spark's dynamic partition
-overwrite, so the cost of a batch follows the batch and not the table.
-Merging is "greatest retrieved_on wins", which makes replaying a batch a
-no-op: an upsert is idempotent.
+The table is partitioned by a value that depends on the key alone, so all
+copies of an item live in one partition.  An upsert rewrites only the
+partitions its batch touches, with Spark's dynamic partition overwrite.
+Comment ids are base-36 and grow with posting time, so partitioning by an
+id prefix keeps a crawl-ordered batch to a few partitions; keys without
+such order use hash buckets.  Merging is "greatest order value wins", which
+makes replaying a batch a no-op: an upsert is idempotent.
 """
 
 from __future__ import annotations
@@ -17,16 +19,27 @@ from commentlab.operators.recrawls import latest_copy
 from commentlab.session import delete_path, fresh_path, path_exists
 from commentlab.sources.staging import write_parquet
 
-BUCKET = "id_bucket"
+PART = "part"
+# Characters cut from the end of an id to name its partition: 36^4 ids of
+# one length share a partition.
+ID_RANGE_DROP = 4
 DEFAULT_BUCKETS = 64
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def key_range(key: str, drop: int = ID_RANGE_DROP) -> Column:
+    """Partition of a sequential id: the id without its last `drop`
+    characters (and its length, so ids of different lengths never mix)."""
+    k = F.col(key)
+    return F.concat(F.length(k).cast("string"), F.lit("-"), F.expr(f"substring({key}, 1, greatest(length({key}) - {drop}, 0))"))
 
 
-def _write_buckets(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.repartition(BUCKET).write.partitionBy(BUCKET).mode("overwrite")
+def key_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Partition of a key without order: one of `buckets` hash buckets."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("string")
+
+
+def _write_parts(df: DataFrame, path: str, dynamic: bool) -> None:
+    writer = df.repartition(PART).write.partitionBy(PART).mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -34,48 +47,51 @@ def _write_buckets(df: DataFrame, path: str, dynamic: bool) -> None:
 
 def create_latest_table(
     df: DataFrame, path: str, key: str = "id", order: str = "retrieved_on",
-    buckets: int = DEFAULT_BUCKETS, overwrite: bool = False,
+    partition: Column | None = None, overwrite: bool = False,
 ) -> None:
-    """Write the latest copy per key of df as a new bucketed table."""
+    """Write the latest copy per key of df as a new partitioned table."""
     if path_exists(df.sparkSession, path) and not overwrite:
         raise FileExistsError(path)
-    latest = latest_copy(df, key, order).withColumn(BUCKET, bucket_of(key, buckets))
-    _write_buckets(latest, path, dynamic=False)
+    part = partition if partition is not None else key_range(key)
+    latest = latest_copy(df, key, order).withColumn(PART, part)
+    _write_parts(latest, path, dynamic=False)
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The table without its partition column."""
+    return spark.read.parquet(path).drop(PART)
 
 
 def upsert_latest(
     spark: SparkSession, path: str, batch: DataFrame, key: str = "id", order: str = "retrieved_on",
-    buckets: int = DEFAULT_BUCKETS,
+    partition: Column | None = None,
 ) -> None:
     """Merge batch into the table at path: new keys are inserted, a stored
-    row is replaced only by a copy with a greater `order`.
+    row is replaced only by a copy with a greater `order`.  `partition` must
+    be the expression the table was created with.
 
-    The batch's latest copies and the merged buckets are each written to a
-    scratch folder first, so the table is never read and overwritten by the
-    same job, and a lost executor only repeats a stage.
+    The batch's latest copies and the merged partitions are each written to
+    a scratch folder first, so the table is never read and overwritten by
+    the same job, and a lost executor only repeats a stage.
     """
-    columns = [c for c in batch.columns if c != BUCKET]
+    part = partition if partition is not None else key_range(key)
+    columns = [c for c in batch.columns if c != PART]
     batch_path = fresh_path(spark, "upsert-batch")
     merged_path = fresh_path(spark, "upsert-merged")
     try:
-        latest = latest_copy(batch.select(*columns), key, order).withColumn(BUCKET, bucket_of(key, buckets))
+        latest = latest_copy(batch.select(*columns), key, order).withColumn(PART, part)
         write_parquet(latest, batch_path)
         staged = spark.read.parquet(batch_path)
         if path_exists(spark, path):
-            touched = staged.select(BUCKET).distinct()
-            # At most `buckets` rows, so broadcasting it is bounded.
-            stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
-            combined = stored.select(*columns, BUCKET).unionByName(staged.select(*columns, BUCKET))
-            merged = latest_copy(combined, key, order)
-            write_parquet(merged, merged_path)
-            _write_buckets(spark.read.parquet(merged_path), path, dynamic=True)
+            # The touched partitions are few; adaptive execution broadcasts
+            # them when they are small enough and the scan is pruned to them.
+            touched = staged.select(PART).distinct()
+            stored = spark.read.parquet(path).join(touched, PART, "left_semi")
+            combined = stored.select(*columns, PART).unionByName(staged.select(*columns, PART))
+            write_parquet(latest_copy(combined, key, order), merged_path)
+            _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
         else:
-            _write_buckets(staged, path, dynamic=False)
+            _write_parts(staged, path, dynamic=False)
     finally:
         delete_path(spark, batch_path)
         delete_path(spark, merged_path)

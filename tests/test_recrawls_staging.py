@@ -25,11 +25,12 @@ def test_repeat_report(spark):
 def test_upsert_is_idempotent_and_never_goes_back(spark, scratch):
     schema = "id string, retrieved_on long, body string"
     table = f"{scratch}/latest"
-    latest_table.create_latest_table(spark.createDataFrame([("a", 5, "new"), ("b", 1, "b1")], schema), table, buckets=4)
+    part = latest_table.key_hash("id", 4)
+    latest_table.create_latest_table(spark.createDataFrame([("a", 5, "new"), ("b", 1, "b1")], schema), table, partition=part)
     batch = spark.createDataFrame([("a", 3, "old"), ("b", 2, "b2"), ("b", 2, "b2"), ("c", 1, "c1"), ("c", 4, "c4")], schema)
-    latest_table.upsert_latest(spark, table, batch, buckets=4)
+    latest_table.upsert_latest(spark, table, batch, partition=part)
     first = sorted(tuple(r) for r in latest_table.read_latest_table(spark, table).collect())
-    latest_table.upsert_latest(spark, table, batch, buckets=4)
+    latest_table.upsert_latest(spark, table, batch, partition=part)
     second = sorted(tuple(r) for r in latest_table.read_latest_table(spark, table).collect())
     assert first == second == [("a", 5, "new"), ("b", 2, "b2"), ("c", 4, "c4")]
 
@@ -70,3 +71,16 @@ def test_stage_rebuilds_when_upstream_is_newer(spark, scratch):
     time.sleep(1.1)
     staging.stage(spark, up, lambda: spark.range(5), refresh=True)
     assert staging.stage(spark, down, lambda: spark.read.parquet(up), upstream=[up]).count() == 5
+
+
+def test_id_range_partitions_keep_copies_together(spark, scratch):
+    schema = "id string, retrieved_on long, body string"
+    table = f"{scratch}/by-range"
+    older = spark.createDataFrame([("80000aa", 1, "x"), ("80001bb", 1, "y"), ("9zzzzzzz", 1, "long id")], schema)
+    latest_table.create_latest_table(older, table)
+    batch = spark.createDataFrame([("80000aa", 2, "x2"), ("81000cc", 1, "z"), ("80001bb", 0, "stale")], schema)
+    latest_table.upsert_latest(spark, table, batch)
+    got = sorted(tuple(r) for r in latest_table.read_latest_table(spark, table).collect())
+    assert got == [("80000aa", 2, "x2"), ("80001bb", 1, "y"), ("81000cc", 1, "z"), ("9zzzzzzz", 1, "long id")]
+    parts = {r["part"] for r in spark.read.parquet(table).select("part").distinct().collect()}
+    assert parts == {"7-800", "7-810", "8-9zzz"}
