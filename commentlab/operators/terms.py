@@ -159,13 +159,22 @@ def top_terms_by_lines(df: DataFrame, terms: str = "terms", k: int = 1000, track
     )
 
 
-def distinct_terms_estimate(df: DataFrame, terms: str = "terms", lg_config_k: int = 16) -> DataFrame:
-    """HyperLogLog estimate of the number of distinct terms (relative
-    standard error about 1.04 / 2^(lg_config_k / 2)) and the exact line
-    count, in one pass over the lines."""
+def distinct_terms_estimate(df: DataFrame, terms: str = "terms", lg_config_k: int = 12, buckets: int = 64) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct terms and the exact
+    line count.
+
+    Terms are split by hash into `buckets` disjoint groups, each with its own
+    sketch, and the per-group estimates are summed.  The groups merge their
+    partial sketches in parallel instead of in one task, and the sum's
+    relative standard error is about 1.04 / 2^(lg_config_k / 2) / sqrt(buckets)
+    (0.2 % with the defaults)."""
     exploded = df.select(F.posexplode_outer(F.array_distinct(terms)).alias("pos", "term"))
     first_of_line = F.col("pos").isNull() | (F.col("pos") == 0)
-    return exploded.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_config_k)).cast("bigint").alias("distinct_terms_estimate"),
-        F.sum(F.when(first_of_line, 1).otherwise(0)).cast("bigint").alias("lines"),
+    per_bucket = exploded.groupBy(F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("__bucket")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_config_k)).alias("__estimate"),
+        F.sum(F.when(first_of_line, 1).otherwise(0)).alias("__lines"),
+    )
+    return per_bucket.agg(
+        F.sum("__estimate").cast("bigint").alias("distinct_terms_estimate"),
+        F.sum("__lines").cast("bigint").alias("lines"),
     )
