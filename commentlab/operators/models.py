@@ -62,10 +62,6 @@ def logistic(label: str, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER,
     )
 
 
-def positive_probability(model_output: DataFrame, prob_col: str = "probability") -> F.Column:
-    return vector_to_array(F.col(prob_col))[1]
-
-
 def score_features(model: LogisticRegressionModel, df: DataFrame, out: str = "score") -> DataFrame:
     """Append the model's probability of class 1 for a `features` column."""
     m = model.copy()
