@@ -39,6 +39,11 @@ def scan_json_comments(spark: SparkSession, raw_path: str) -> DataFrame:
     return df.select(*known, *[c for c in df.columns if c not in known])
 
 
+def scan_labels_csv(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The label file read directly: header names, every column a string."""
+    return raw.read_labels_csv(spark, raw_path)
+
+
 def train_from_raw(spark: SparkSession, comments_path: str, labels_path: str, run_root: str, refresh: bool = False) -> DataFrame:
     """The training job from raw files: stage comments and labels as
     Parquet under run_root, then run the staged training pipeline on them.
