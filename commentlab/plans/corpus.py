@@ -85,8 +85,9 @@ def vocabulary_for(spark: SparkSession, root: str, refresh: bool = False) -> Dat
     """The classifier vocabulary over all corpus rows, staged."""
     corpus = corpus_for(spark, root, refresh)
     path = run_folder(spark, root, "vocabulary")
-    if refresh or not staging.is_current(spark, path, [run_folder(spark, root, "labelled_corpus")]):
-        terms_ops.vocabulary(corpus.select(BAG), BAG, path=path)
+    with staging.lock_for(path):
+        if refresh or not staging.is_current(spark, path, [run_folder(spark, root, "labelled_corpus")]):
+            terms_ops.vocabulary(corpus.select(BAG), BAG, path=path)
     return spark.read.parquet(path)
 
 

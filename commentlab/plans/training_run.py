@@ -190,6 +190,11 @@ def run_training(spark: SparkSession, root: str, refresh: bool = False, reg_grid
     a stopped run."""
     summary_path = corpus_plan.run_folder(spark, root, "training_summary")
     folds_path = corpus_plan.run_folder(spark, root, "cv_folds")
+    with staging.lock_for(summary_path):
+        return _run_training(spark, root, summary_path, folds_path, refresh, reg_grid)
+
+
+def _run_training(spark: SparkSession, root: str, summary_path: str, folds_path: str, refresh: bool, reg_grid) -> DataFrame:
     upstream = [corpus_plan.run_folder(spark, root, name) for name in ("labelled_corpus", "vocabulary", "feature_table")]
     if not refresh and is_complete(spark, folds_path) and staging.is_current(spark, summary_path, upstream):
         return spark.read.parquet(summary_path)

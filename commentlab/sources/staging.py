@@ -8,6 +8,7 @@ reads a complete folder as it is, and rebuilds anything else.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,17 @@ class PathExistsError(RuntimeError):
     pass
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def lock_for(path: str) -> threading.Lock:
+    """One lock per staged path, so jobs running in threads of one session
+    never build the same stage twice at once."""
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
+
 def write_parquet(df: DataFrame, path: str, overwrite: bool = False, partition_by: list[str] | None = None) -> None:
     """Write unpartitioned (or partitioned) Parquet.  An existing path is
     refused unless overwrite is asked for; an overwrite replaces it whole."""
@@ -65,6 +77,7 @@ def stage(
     The result is always a read of the staged files, which cuts the lineage
     back to the raw input.
     """
-    if refresh or not is_current(spark, path, upstream):
-        write_parquet(build(), path, overwrite=True, partition_by=partition_by)
+    with lock_for(path):
+        if refresh or not is_current(spark, path, upstream):
+            write_parquet(build(), path, overwrite=True, partition_by=partition_by)
     return spark.read.parquet(path)

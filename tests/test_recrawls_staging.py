@@ -84,3 +84,18 @@ def test_id_range_partitions_keep_copies_together(spark, scratch):
     assert got == [("80000aa", 2, "x2"), ("80001bb", 1, "y"), ("81000cc", 1, "z"), ("9zzzzzzz", 1, "long id")]
     parts = {r["part"] for r in spark.read.parquet(table).select("part").distinct().collect()}
     assert parts == {"7-800", "7-810", "8-9zzz"}
+
+
+def test_concurrent_stages_build_once(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    path = f"{scratch}/shared"
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.range(100)
+
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(lambda _: staging.stage(spark, path, build).count(), range(4)))
+    assert counts == [100] * 4 and len(calls) == 1
