@@ -82,8 +82,9 @@ def corpus_for(spark: SparkSession, root: str, refresh: bool = False) -> DataFra
 
 
 def vocabulary_for(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    """The classifier vocabulary over all corpus rows, staged."""
-    corpus = corpus_for(spark, root, refresh)
+    """The classifier vocabulary over all corpus rows, staged.  It is rebuilt
+    when asked, or when the corpus is newer than it."""
+    corpus = corpus_for(spark, root)
     path = run_folder(spark, root, "vocabulary")
     with staging.lock_for(path):
         if refresh or not staging.is_current(spark, path, [run_folder(spark, root, "labelled_corpus")]):
@@ -91,8 +92,8 @@ def vocabulary_for(spark: SparkSession, root: str, refresh: bool = False) -> Dat
     return spark.read.parquet(path)
 
 
-def vectorizer_for(spark: SparkSession, root: str, refresh: bool = False):
-    return feature_ops.binary_vectorizer(feature_ops.vocabulary_terms(vocabulary_for(spark, root, refresh)), BAG, "features")
+def vectorizer_for(spark: SparkSession, root: str):
+    return feature_ops.binary_vectorizer(feature_ops.vocabulary_terms(vocabulary_for(spark, root)), BAG, "features")
 
 
 def build_feature_table(corpus: DataFrame, vectorizer) -> DataFrame:
@@ -105,11 +106,13 @@ def build_feature_table(corpus: DataFrame, vectorizer) -> DataFrame:
 
 
 def feature_table_for(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    """The persisted training table, written once and read by both targets."""
-    corpus = corpus_for(spark, root, refresh)
+    """The persisted training table, written once and read by both targets.
+    It is rebuilt when asked, or when the corpus or vocabulary is newer."""
+    corpus = corpus_for(spark, root)
+    vocabulary_for(spark, root)
     path = run_folder(spark, root, "feature_table")
     return staging.stage(
-        spark, path, lambda: build_feature_table(corpus, vectorizer_for(spark, root, refresh)), refresh=refresh,
+        spark, path, lambda: build_feature_table(corpus, vectorizer_for(spark, root)), refresh=refresh,
         upstream=[run_folder(spark, root, "labelled_corpus"), run_folder(spark, root, "vocabulary")],
     )
 

@@ -196,10 +196,14 @@ def run_training(spark: SparkSession, root: str, refresh: bool = False, reg_grid
 
 def _run_training(spark: SparkSession, root: str, summary_path: str, folds_path: str, refresh: bool, reg_grid) -> DataFrame:
     upstream = [corpus_plan.run_folder(spark, root, name) for name in ("labelled_corpus", "vocabulary", "feature_table")]
+    if refresh:
+        # Rebuilding the corpus makes every later stage older than its input,
+        # so each of them is rebuilt once below.
+        corpus_plan.corpus_for(spark, root, refresh=True)
+    table = corpus_plan.feature_table_for(spark, root)
     if not refresh and is_complete(spark, folds_path) and staging.is_current(spark, summary_path, upstream):
         return spark.read.parquet(summary_path)
-    table = corpus_plan.feature_table_for(spark, root, refresh)
-    vectorizer = corpus_plan.vectorizer_for(spark, root, refresh)
+    vectorizer = corpus_plan.vectorizer_for(spark, root)
     results = train_all(table, reg_grid)
     for target, result in results.items():
         models.save_pipeline(models.stance_pipeline(vectorizer, result.model), model_path(spark, root, target))

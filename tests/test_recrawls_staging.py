@@ -99,3 +99,15 @@ def test_concurrent_stages_build_once(spark, scratch):
     with ThreadPoolExecutor(4) as pool:
         counts = list(pool.map(lambda _: staging.stage(spark, path, build).count(), range(4)))
     assert counts == [100] * 4 and len(calls) == 1
+
+
+def test_refreshing_a_run_rebuilds_each_stage_once(spark, data_root):
+    import os
+
+    from commentlab.plans import corpus, training_run
+
+    root = os.path.join(data_root, "sf0.001")
+    first = sorted(tuple(r) for r in corpus.vocabulary_fit(spark, root).collect())
+    training_run.run_training(spark, root, refresh=True)
+    assert sorted(tuple(r) for r in corpus.vocabulary_fit(spark, root).collect()) == first
+    assert corpus.feature_table(spark, root).count() == corpus.split_train_test(spark, root).count()
