@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlab.schemas import COMMENTS, LABELS, SUBMISSIONS
+from commentlab.schemas import COMMENTS, LABEL_COLUMNS, SUBMISSIONS
 
 
 def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -30,17 +30,19 @@ def read_submissions_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The label file with its header; every column a string, no trimming,
-    an empty field is NULL."""
-    return (
+    """The label file with its header: column names come from the header,
+    every column is a string (no type inference), values are not trimmed,
+    and an empty field is NULL.  The usual label columns come first."""
+    df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", False)
-        .schema(LABELS)
         .csv(path)
     )
+    known = [c for c in LABEL_COLUMNS if c in df.columns]
+    return df.select(*known, *[c for c in df.columns if c not in known])
 
 
 def write_json_lines(df: DataFrame, path: str, compression: str | None = "bzip2") -> None:
