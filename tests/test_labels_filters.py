@@ -3,6 +3,7 @@
 from commentlab.operators import filters, joins
 from commentlab.operators import labels as L
 
+# Label lines and comment bodies below are made up for the tests.
 LABEL_ROWS = [
     ("a", "1", "1", "1"),
     ("a", "1", "1", "1"),

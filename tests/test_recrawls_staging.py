@@ -9,6 +9,7 @@ from commentlab.sources import staging
 
 
 def test_latest_copy_with_a_hot_key(spark):
+    # Made-up crawl rows: one id with two thousand copies.
     rows = [("hot", t, f"v{t}") for t in range(2000)] + [("hot", 1999, "v1999"), ("cold", 5, None), ("cold", 3, "x")]
     df = spark.createDataFrame(rows, "id string, retrieved_on long, body string").repartition(8)
     got = {r["id"]: (r["retrieved_on"], r["body"]) for r in recrawls.latest_copy(df).collect()}

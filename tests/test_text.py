@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from commentlab.functions import text as T
 
+# Comment texts made up for the tests.
 CASES = [
     ("!!!!meow", "! ! ! ! meow", "meow", "", ""),
     ("     hey my name        is chi     ", "hey my name is chi", "hey my name is chi",
