@@ -4,6 +4,7 @@ quality reports, re-crawl merging and the Parquet sink."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commentlab.operators import filters, joins, recrawls
 from commentlab.plans import duck_sql as D
@@ -91,6 +92,36 @@ def comment_repeat_report(spark: SparkSession, root: str) -> DataFrame:
     return recrawls.repeat_report(tables.comments(spark, root, ["id", "retrieved_on", "body"]))
 
 
+def comment_thread_context(spark: SparkSession, root: str) -> DataFrame:
+    """The latest crawl of every comment with the latest crawl of its
+    thread's submission; comments whose submission is missing are kept.
+
+    Both sides are reduced to their latest copies first (combined map-side),
+    then joined on the thread id.  A pinned thread can hold a large share of
+    all comments; adaptive execution splits such a skewed join partition
+    across tasks, and broadcasts the submission side when it is small."""
+    comments = recrawls.latest_copy(
+        tables.comments(spark, root, ["id", "link_id", "community", "created_utc", "retrieved_on", "score"])
+    )
+    submissions = recrawls.latest_copy(
+        tables.submissions(spark, root, ["id", "title", "score", "domain", "is_self", "over_18", "retrieved_on"])
+    ).select(
+        F.concat(F.lit("t3_"), F.col("id")).alias("link_id"),
+        F.col("id").alias("submission_id"),
+        "title",
+        F.col("score").alias("submission_score"),
+        "domain",
+        "is_self",
+        "over_18",
+    )
+    joined = comments.join(submissions, "link_id", "left")
+    return joined.select(
+        "id", "link_id", "community", "created_utc", "score", "submission_id", "title",
+        "submission_score", "domain", "is_self", "over_18",
+        F.col("submission_id").isNotNull().alias("has_submission"),
+    )
+
+
 def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
     """The comment table written to a new Parquet path and read back."""
     path = fresh_path(spark, "sink-comments")
@@ -152,3 +183,9 @@ SELECT id, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT retrieved_on)
        count(DISTINCT body) + max(CASE WHEN body IS NULL THEN 1 ELSE 0 END) > 1 AS body_changed
 FROM forum_comments GROUP BY id HAVING count(*) >= 2"""
 ALL_COMMENTS_SQL = "SELECT * FROM forum_comments"
+THREAD_CONTEXT_SQL = f"""
+WITH c AS ({LATEST_COMMENTS_SQL}),
+s AS ({LATEST_SUBMISSIONS_SQL})
+SELECT c.id, c.link_id, c.community, c.created_utc, c.score, s.id AS submission_id, s.title,
+       s.score AS submission_score, s.domain, s.is_self, s.over_18, s.id IS NOT NULL AS has_submission
+FROM c LEFT JOIN s ON c.link_id = 't3_' || s.id"""

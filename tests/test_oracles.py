@@ -41,6 +41,7 @@ CASES = [
     (table_reports.merge_submission_recrawls, table_reports.LATEST_SUBMISSIONS_SQL),
     (table_reports.comment_repeat_report, table_reports.REPEATED_IDS_SQL),
     (table_reports.sink_parquet, table_reports.ALL_COMMENTS_SQL),
+    (table_reports.comment_thread_context, table_reports.THREAD_CONTEXT_SQL),
     (corpus.stage_labelled_corpus, corpus.LABELLED_CORPUS_SQL),
     (corpus.vocabulary_fit, corpus.CORPUS_VOCABULARY_SQL),
     (corpus.vectorize_binary, corpus.CORPUS_FEATURES_SQL),
