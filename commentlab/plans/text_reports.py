@@ -144,6 +144,47 @@ def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
     return terms_ops.distinct_terms_estimate(comment_terms(spark, root), "terms")
 
 
+def vocabulary_drift(spark: SparkSession, root: str, top: int = 100, min_doc_count: int = 10) -> DataFrame:
+    """The `top` terms whose share of comment lines changes most between the
+    early and the late half of the posting window (split at the midpoint of
+    the first and last created_utc), among terms in at least min_doc_count
+    lines.  Ties go to the smaller term.
+
+    Lines are counted per (term, half) from the per-line distinct terms, an
+    aggregate that combines map-side; the window bounds and line totals are
+    two scalars."""
+    bodies = spread(tables.comments(spark, root, ["created_utc", "body"]))
+    bounds = bodies.agg(F.min("created_utc").alias("lo"), F.max("created_utc").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], DRIFT_SCHEMA)
+    midpoint = (bounds["lo"] + bounds["hi"]) / 2
+    lines = T.with_term_bag(bodies, "body", "terms").select(
+        F.when(F.col("created_utc") < F.lit(midpoint), F.lit("early")).otherwise(F.lit("late")).alias("half"), "terms"
+    )
+    totals = {r["half"]: r["n"] for r in lines.groupBy("half").agg(F.count(F.lit(1)).alias("n")).collect()}
+    early_lines, late_lines = totals.get("early", 0), totals.get("late", 0)
+    occ = terms_ops.term_occurrences(lines, "terms", keep=["half"])
+    per_term = occ.groupBy("term").agg(
+        F.sum(F.when(F.col("half") == "early", 1).otherwise(0)).cast("bigint").alias("early_doc_count"),
+        F.sum(F.when(F.col("half") == "late", 1).otherwise(0)).cast("bigint").alias("late_doc_count"),
+    ).where(F.col("early_doc_count") + F.col("late_doc_count") >= min_doc_count)
+
+    def share(count: str, lines_in_half: int) -> F.Column:
+        return F.col(count) / F.lit(lines_in_half) if lines_in_half else F.lit(None).cast("double")
+
+    shaped = per_term.select(
+        "term", "early_doc_count", "late_doc_count",
+        share("early_doc_count", early_lines).alias("early_share"),
+        share("late_doc_count", late_lines).alias("late_share"),
+    ).withColumn("change", F.col("late_share") - F.col("early_share"))
+    return shaped.orderBy(F.abs("change").desc_nulls_last(), F.col("term").asc()).limit(top)
+
+
+DRIFT_SCHEMA = (
+    "term string, early_doc_count bigint, late_doc_count bigint, early_share double, late_share double, change double"
+)
+
+
 # DuckDB statements of what the jobs above return.
 
 def _lines(columns: str) -> str:
@@ -181,3 +222,18 @@ TOP_TERMS_BY_LINES_SQL = f"""WITH {D.text_chain()},
 lines AS (SELECT row_number() OVER () AS line, terms FROM t9),
 docs AS (SELECT term, count(DISTINCT line) AS d FROM (SELECT line, unnest(terms) AS term FROM lines) GROUP BY term)
 SELECT term, CAST(d AS BIGINT) AS doc_count_estimate FROM docs ORDER BY d DESC, term ASC LIMIT 1000"""
+TERM_DRIFT_SQL = f"""WITH {D.text_chain()},
+bounds AS (SELECT (min(created_utc) + max(created_utc)) / 2.0 AS mid FROM forum_comments),
+lines AS (SELECT row_number() OVER () AS line, CASE WHEN created_utc < (SELECT mid FROM bounds) THEN 'early' ELSE 'late' END AS half, terms FROM t9),
+totals AS (SELECT count(*) FILTER (WHERE half = 'early') AS e, count(*) FILTER (WHERE half = 'late') AS l FROM lines),
+docs AS (SELECT DISTINCT line, half, term FROM (SELECT line, half, unnest(terms) AS term FROM lines)),
+per_term AS (SELECT term, CAST(count(*) FILTER (WHERE half = 'early') AS BIGINT) AS early_doc_count,
+                    CAST(count(*) FILTER (WHERE half = 'late') AS BIGINT) AS late_doc_count
+             FROM docs GROUP BY term HAVING count(*) >= 10),
+shaped AS (SELECT term, early_doc_count, late_doc_count,
+                  CASE WHEN (SELECT e FROM totals) > 0 THEN early_doc_count / (SELECT e FROM totals) END AS early_share,
+                  CASE WHEN (SELECT l FROM totals) > 0 THEN late_doc_count / (SELECT l FROM totals) END AS late_share
+           FROM per_term)
+SELECT term, early_doc_count, late_doc_count, CAST(early_share AS DOUBLE) AS early_share, CAST(late_share AS DOUBLE) AS late_share,
+       CAST(late_share - early_share AS DOUBLE) AS change
+FROM shaped ORDER BY abs(late_share - early_share) DESC NULLS LAST, term ASC LIMIT 100"""
