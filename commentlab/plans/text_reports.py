@@ -7,7 +7,7 @@ keeps one output row per input line, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as T
@@ -180,6 +180,26 @@ def vocabulary_drift(spark: SparkSession, root: str, top: int = 100, min_doc_cou
     return shaped.orderBy(F.abs("change").desc_nulls_last(), F.col("term").asc()).limit(top)
 
 
+def community_top_terms(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """Per community, the `top` terms found in the most comment lines, with
+    their line counts and ranks (ties to the smaller term).
+
+    Counts per (community, term) combine map-side.  The per-community
+    ranking is a row_number filter, which Spark turns into a per-task limit
+    before the shuffle, so a community holding a large share of the lines
+    sends at most `top` rows per task to its ranking task."""
+    lines = T.with_term_bag(_bodies_with(spark, root, ["community"]), "body", "terms").select("community", "terms")
+    occ = terms_ops.term_occurrences(lines, "terms", keep=["community"])
+    docs = occ.groupBy("community", "term").agg(F.count(F.lit(1)).cast("bigint").alias("doc_count"))
+    order = Window.partitionBy("community").orderBy(F.col("doc_count").desc(), F.col("term").asc())
+    ranked = docs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("community", "term", "doc_count", F.col("rank").cast("int"))
+
+
+def _bodies_with(spark: SparkSession, root: str, extra: list[str]) -> DataFrame:
+    return spread(tables.comments(spark, root, [*extra, "body"]))
+
+
 DRIFT_SCHEMA = (
     "term string, early_doc_count bigint, late_doc_count bigint, early_share double, late_share double, change double"
 )
@@ -237,3 +257,10 @@ shaped AS (SELECT term, early_doc_count, late_doc_count,
 SELECT term, early_doc_count, late_doc_count, CAST(early_share AS DOUBLE) AS early_share, CAST(late_share AS DOUBLE) AS late_share,
        CAST(late_share - early_share AS DOUBLE) AS change
 FROM shaped ORDER BY abs(late_share - early_share) DESC NULLS LAST, term ASC LIMIT 100"""
+COMMUNITY_TOP_TERMS_SQL = f"""WITH {D.text_chain()},
+lines AS (SELECT row_number() OVER () AS line, community, terms FROM t9),
+docs AS (SELECT community, term, count(DISTINCT line) AS d FROM (SELECT line, community, unnest(terms) AS term FROM lines)
+         GROUP BY community, term),
+ranked AS (SELECT community, term, CAST(d AS BIGINT) AS doc_count,
+                  CAST(row_number() OVER (PARTITION BY community ORDER BY d DESC, term ASC) AS INTEGER) AS rank FROM docs)
+SELECT * FROM ranked WHERE rank <= 20"""

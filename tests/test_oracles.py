@@ -27,6 +27,7 @@ CASES = [
     (text_reports.approx_comment_vocabulary, text_reports.DUMP_VOCABULARY_ESTIMATES_SQL),
     (text_reports.approx_top_terms, text_reports.TOP_TERMS_BY_LINES_SQL),
     (text_reports.vocabulary_drift, text_reports.TERM_DRIFT_SQL),
+    (text_reports.community_top_terms, text_reports.COMMUNITY_TOP_TERMS_SQL),
     (table_reports.filter_sarcasm, table_reports.NOT_SARCASTIC_SQL),
     (table_reports.filter_quotes, table_reports.NOT_QUOTING_SQL),
     (table_reports.filter_comments, table_reports.KEPT_COMMENTS_SQL),

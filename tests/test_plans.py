@@ -86,3 +86,9 @@ def test_skewed_thread_join_is_split_and_complete(spark, scratch):
     assert len(hot) == 1000 and all(r["title"] == "pinned" and r["has_submission"] for r in hot)
     missing = [r for r in rows if r["link_id"] == "t3_missing"]
     assert len(missing) == 1 and missing[0]["submission_id"] is None and not missing[0]["has_submission"]
+
+
+def test_per_community_top_terms_limit_before_the_shuffle(spark, root):
+    plan = plan_of(text_reports.community_top_terms(spark, root))
+    partial = plan.find("WindowGroupLimit")
+    assert partial >= 0 and "Partial" in plan and "Final" in plan
