@@ -112,3 +112,11 @@ def test_refreshing_a_run_rebuilds_each_stage_once(spark, data_root):
     training_run.run_training(spark, root, refresh=True)
     assert sorted(tuple(r) for r in corpus.vocabulary_fit(spark, root).collect()) == first
     assert corpus.feature_table(spark, root).count() == corpus.split_train_test(spark, root).count()
+
+
+def test_empty_batch_leaves_the_table(spark, scratch):
+    schema = "id string, retrieved_on long, body string"
+    table = f"{scratch}/latest-empty"
+    latest_table.create_latest_table(spark.createDataFrame([("8000001", 1, "x")], schema), table)
+    latest_table.upsert_latest(spark, table, spark.createDataFrame([], schema))
+    assert [tuple(r) for r in latest_table.read_latest_table(spark, table).collect()] == [("8000001", 1, "x")]
