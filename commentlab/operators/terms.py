@@ -32,7 +32,7 @@ def with_counted_terms(df: DataFrame, terms: str = "terms", out: str = "counted"
             n > 0,
             F.filter(
                 F.sequence(F.lit(1), n),
-                lambda i: (i == 1) | (F.element_at(F.col(s), i) != F.element_at(F.col(s), i - 1)),
+                lambda i: F.when(i == 1, F.lit(True)).otherwise(F.element_at(F.col(s), i) != F.element_at(F.col(s), i - 1)),
             ),
         ).otherwise(F.array().cast("array<int>")),
     )
