@@ -146,17 +146,26 @@ def top_terms_by_doc_count(df: DataFrame, terms: str = "terms", k: int = 1000) -
     return top.select("term", F.col("doc_count").cast("bigint").alias("doc_count_estimate"))
 
 
-def top_terms_by_lines(df: DataFrame, terms: str = "terms", k: int = 1000, tracked: int = 1_000_000) -> DataFrame:
-    """The k terms found in the most lines, estimated with a frequent-items
-    sketch of bounded size (at most `tracked` items per task) that merges
-    across tasks.  Each line contributes each of its distinct terms once."""
-    distinct = df.select(F.explode_outer(F.array_distinct(terms)).alias("term")).where(
-        F.col("term").isNotNull()
+def top_terms_by_lines(
+    df: DataFrame, terms: str = "terms", k: int = 1000, tracked: int = 1 << 16, groups: int = 64
+) -> DataFrame:
+    """The k terms found in the most lines, estimated with frequent-items
+    sketches (Spark's approx_top_k) in bounded memory: term, doc_count_estimate.
+
+    Terms are split by hash into `groups` disjoint groups, each with its own
+    sketch of at most `tracked` items.  A term in the overall top k is in the
+    top k of its group, so the per-group results hold the answer; groups
+    merge their partial sketches in parallel, and each sketch sees only its
+    group's share of the stream, which also shrinks the error.  Each line
+    contributes each of its distinct terms once."""
+    distinct = df.select(F.explode_outer(F.array_distinct(terms)).alias("term")).where(F.col("term").isNotNull())
+    grouped = distinct.groupBy(F.pmod(F.xxhash64("term"), F.lit(groups)).alias("__group")).agg(
+        F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top")
     )
-    top = distinct.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
+    items = grouped.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("doc_count_estimate")
     )
+    return items.orderBy(F.col("doc_count_estimate").desc(), F.col("term").asc()).limit(k)
 
 
 def distinct_terms_estimate(df: DataFrame, terms: str = "terms", lg_config_k: int = 12, buckets: int = 64) -> DataFrame:

@@ -65,3 +65,22 @@ def test_top_terms_and_distinct_estimate(spark):
     est = TO.distinct_terms_estimate(df, "terms").first()
     assert est["lines"] == len(rows)
     assert abs(est["distinct_terms_estimate"] - len(doc)) <= max(1, 0.02 * len(doc))
+
+
+def test_sketched_top_terms_within_the_allowed_error(spark, data_root):
+    import os
+
+    from commentlab.plans import text_reports
+
+    root = os.path.join(data_root, "sf0.01")
+    lines = text_reports.comment_terms(spark, root)
+    n = lines.count()
+    exact = {r["term"]: r["doc_count_estimate"] for r in TO.top_terms_by_doc_count(lines, "terms", k=100_000).collect()}
+    ranked = sorted(exact.values(), reverse=True)
+    d = ranked[999]
+    got = {r["term"]: r["doc_count_estimate"] for r in TO.top_terms_by_lines(lines, "terms", k=1000).collect()}
+    assert len(got) == 1000
+    slack = 0.001 * n
+    for term, est in got.items():
+        assert exact.get(term, 0) >= d - slack and abs(est - exact.get(term, 0)) <= slack
+    assert all(t in got for t, c in exact.items() if c > d + slack)
