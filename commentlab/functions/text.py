@@ -107,14 +107,23 @@ def split_words(c: str | Column) -> Column:
     return F.array_remove(F.split(_col(c), " "), "")
 
 
-def _word_tokens(w: Column) -> Column:
-    """Tokens of one word under the edge rule (used inside a lambda)."""
+def _word_parts(w: Column) -> Column:
+    """struct<w, core, lead> of one word: core runs from the first to the
+    last letter or digit, lead precedes it (empty when there is no core)."""
     core = F.regexp_extract(w, CORE_PATTERN, 0)
-    lead = F.when(core == "", F.lit("")).otherwise(F.regexp_extract(w, LEAD_PATTERN, 0))
-    trail = F.substring(w, F.length(lead) + F.length(core) + 1, 1 << 30)
-    glued = F.concat(
-        F.regexp_replace(lead, "[^']", ""), core, F.regexp_replace(trail, "[^']", "")
-    )
+    return F.struct(w.alias("w"), core.alias("core"))
+
+
+def _with_lead(x: Column) -> Column:
+    lead = F.when(x["core"] == "", F.lit("")).otherwise(F.regexp_extract(x["w"], LEAD_PATTERN, 0))
+    return F.struct(x["w"].alias("w"), x["core"].alias("core"), lead.alias("lead"))
+
+
+def _part_tokens(p: Column) -> Column:
+    """Tokens of one word from its parts (used inside a lambda)."""
+    lead, core = p["lead"], p["core"]
+    trail = F.substring(p["w"], F.length(lead) + F.length(core) + 1, 1 << 30)
+    glued = F.concat(F.regexp_replace(lead, "[^']", ""), core, F.regexp_replace(trail, "[^']", ""))
     return F.concat(
         F.regexp_extract_all(lead, F.lit(MARK_CLASS), 0),
         F.filter(F.array(glued), lambda t: t != ""),
@@ -124,8 +133,10 @@ def _word_tokens(w: Column) -> Column:
 
 def tokenize_words(words: str | Column) -> Column:
     """Token list of a word array: edge marks split off, other edge symbols
-    dropped, inner punctuation and edge apostrophes kept with the word."""
-    return F.flatten(F.transform(_col(words), _word_tokens))
+    dropped, inner punctuation and edge apostrophes kept with the word.
+    Each word's core and lead are found once, in their own passes."""
+    parts = F.transform(F.transform(_col(words), _word_parts), _with_lead)
+    return F.flatten(F.transform(parts, _part_tokens))
 
 
 def tokenize_text(text: str | Column) -> Column:
