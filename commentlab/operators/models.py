@@ -13,6 +13,8 @@ so loading it is enough to score new raw comments.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -20,10 +22,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as T
+from commentlab.session import completed_at
 
 MAX_ITER = 10
 REG_PARAM = 1.0
@@ -79,8 +82,24 @@ def save_pipeline(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+_LOADED: dict[str, tuple[int, PipelineModel]] = {}
+_LOADED_GUARD = threading.Lock()
+
+
 def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved pipeline.  A pipeline already loaded from the same folder
+    is reused while the folder's metadata marker is unchanged; a model saved
+    over it is loaded afresh."""
+    stamp = completed_at(SparkSession.active(), f"{path}/metadata")
+    with _LOADED_GUARD:
+        hit = _LOADED.get(path)
+    if hit is not None and stamp is not None and hit[0] == stamp:
+        return hit[1]
+    model = PipelineModel.load(path)
+    if stamp is not None:
+        with _LOADED_GUARD:
+            _LOADED[path] = (stamp, model)
+    return model
 
 
 def pipeline_parts(model: PipelineModel) -> tuple[CountVectorizerModel, LogisticRegressionModel]:

@@ -105,3 +105,20 @@ def test_refit_does_not_depend_on_partitioning(spark):
     b = models.logistic("poslabel").fit(table.repartition(5).sortWithinPartitions("input_id"))
     for x, y in zip(list(a.coefficients) + [a.intercept], list(b.coefficients) + [b.intercept]):
         assert abs(x - y) <= 1e-6 * max(1.0, abs(x))
+
+
+def test_reloading_a_replaced_model_gives_the_new_one(spark, scratch):
+    df = planted(spark, 300)
+    vec = features.binary_vectorizer(["good", "bad"] + [f"w{i}" for i in range(31)])
+    table = vec.transform(df).cache()
+    path = f"{scratch}/m"
+    first = models.logistic("poslabel", reg_param=1.0).fit(table)
+    models.save_pipeline(models.stance_pipeline(vec, first), path)
+    assert models.load_pipeline(path) is models.load_pipeline(path)
+    import time
+
+    time.sleep(1.1)
+    second = models.logistic("poslabel", reg_param=0.01).fit(table)
+    models.save_pipeline(models.stance_pipeline(vec, second), path)
+    reloaded = models.pipeline_parts(models.load_pipeline(path))[1]
+    assert reloaded.intercept == pytest.approx(second.intercept, abs=1e-12)
