@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlab.llm.words import blocks, windows_of, words_of
+from commentlab.llm.words import blocks, mixed, windows_of, words_of
 
 WINDOW_WORDS = 13
 #: log2 of the counters in each of the two rows of the sketch.  28 makes 64 MB
@@ -82,26 +83,41 @@ def repeat_sketch(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     return flags
 
 
-def _repeated_starts(docs: DataFrame, window: int, bits: int) -> DataFrame:
-    """Per document id: the places of words that start a window which also
-    starts in a document with a smaller id, each with a part of the window's
-    hash, as packed 32-bit numbers."""
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit or 32-bit integers, kept as steps from row to row."""
+    return pa.compress(b"".join(np.diff(c, prepend=c.dtype.type(0)).tobytes() for c in columns), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int, *kinds: type) -> list[np.ndarray]:
+    sizes = [n * np.dtype(k).itemsize for k in kinds]
+    data, begin = pa.decompress(packed, sum(sizes), "zstd", asbytes=True), np.cumsum([0, *sizes])
+    return [np.cumsum(np.frombuffer(data[b : b + s], k), dtype=k) for b, s, k in zip(begin, sizes, kinds, strict=False)]
+
+
+def _dealt(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The row numbers that go to each part."""
+    order = np.argsort(part, kind="stable")
+    edge = np.searchsorted(part[order], np.arange(parts + 1, dtype=part.dtype))
+    for k in np.flatnonzero(np.diff(edge)):
+        yield int(k), order[edge[k] : edge[k + 1]]
+
+
+def _scaled(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def _repeated_spans(docs: DataFrame, window: int, bits: int) -> DataFrame:
+    """Per document (id, and hash of its text): the spans of words that also
+    occur, as a whole window, in a document with a smaller id."""
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(repeat_sketch(docs, window, bits))
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def send(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        doc, place, hashes = (np.concatenate(x) for x in zip(*gathered, strict=True))
-        group = (hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-        order = np.argsort(group, kind="stable")
-        doc, place, hashes = doc[order], place[order], hashes[order]
-        edge = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
-        for k in np.flatnonzero(np.diff(edge)):
-            part = slice(edge[k], edge[k + 1])
-            steps = [np.diff(doc[part], prepend=0), np.diff(place[part], prepend=np.int32(0))]
-            packed = [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in steps]
-            columns = [pa.array([k], pa.int32()), *(pa.array([x], pa.binary()) for x in (*packed, hashes[part].tobytes()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["part", "doc", "place", "hash"])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row = lambda names, *values: pa.RecordBatch.from_arrays([pa.array([values[0]], pa.int32()), pa.array([values[1]], pa.int32()), *(pa.array([x], pa.binary()) for x in values[2:])], names=names)
+
+    def send(gathered: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        doc, text, place, hashes = (np.concatenate(x) for x in zip(*gathered, strict=True))
+        for part, at in _dealt(_scaled(hashes, parts), parts):
+            yield row(["part", "n", "places", "hashes"], part, len(at), _pack(doc[at], text[at], place[at]), hashes[at].tobytes())
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, held = [], 0
@@ -111,8 +127,8 @@ def _repeated_starts(docs: DataFrame, window: int, bits: int) -> DataFrame:
                 at, hashes = windows_of(words, window)
                 maybe = np.logical_and(*(is_set(sketch.value, c) for c in counters(hashes, bits)))
                 at, hashes = at[maybe], hashes[maybe]
-                row = words.row[at]
-                gathered.append((np.asarray(block.column(0))[row], (at - words.first[row]).astype(np.int32), hashes))
+                of = words.row[at]
+                gathered.append((np.asarray(block.column(0))[of], np.asarray(block.column(2))[of], (at - words.first[of]).astype(np.int32), hashes))
                 held += len(at)
                 if held >= GATHERED:
                     yield from send(gathered)
@@ -121,30 +137,39 @@ def _repeated_starts(docs: DataFrame, window: int, bits: int) -> DataFrame:
             yield from send(gathered)
 
     def later_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs_, places, hashes = [], [], []
-        for batch in batches:
-            for _, doc, place, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes.append(np.frombuffer(packed, np.uint64))
-                n = len(hashes[-1])
-                docs_.append(np.cumsum(np.frombuffer(pa.decompress(doc, 8 * n, "zstd"), np.int64)))
-                places.append(np.cumsum(np.frombuffer(pa.decompress(place, 4 * n, "zstd"), np.int32), dtype=np.int32))
-        if not hashes:
+        gathered = [
+            (*_unpack(places, n, np.int64, np.int64, np.int32), np.frombuffer(hashes, np.uint64))
+            for batch in batches for _, n, places, hashes in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+        ]
+        if not gathered:
             return
-        doc, place, key = (np.concatenate(x) for x in (docs_, places, hashes))
+        doc, text, place, key = (np.concatenate(x) for x in zip(*gathered, strict=True))
         order = np.argsort(key)
         begin = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0])
         least = np.repeat(np.minimum.reduceat(doc[order], begin), np.diff(np.r_[begin, len(key)]))
-        later = order[doc[order] > least]
-        later = later[np.argsort(doc[later], kind="stable")]
-        doc, place, check = doc[later], place[later], key[later].astype(np.uint32)
-        begin = np.flatnonzero(np.r_[True, np.diff(doc) != 0][: len(doc)])
-        for k in range(0, len(begin), 10_000):
-            at = np.r_[begin, len(doc)][k : k + 10_001]
-            binary = lambda x, at=at: pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(((at - at[0]) * 4).astype(np.int32)), pa.py_buffer(x[at[0] : at[-1]].copy())])
-            yield pa.RecordBatch.from_arrays([pa.array(doc[at[:-1]]), binary(place), binary(check)], names=["id", "place", "check"])
-
-    sent = docs.where("id is not null").mapInArrow(suspects, "part int, doc binary, place binary, hash binary")
-    return sent.repartitionById(groups, "part").mapInArrow(later_starts, "id bigint, place binary, check binary")
+        later = np.sort(order[doc[order] > least])
+        doc, text, place = doc[later], text[later], place[later]
+        for part, at in _dealt(_scaled(mixed(doc.view(np.uint64)), parts), parts):
+            yield row(["part", "n", "places"], part, len(at), _pack(doc[at], text[at], place[at]))
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = [_unpack(places, n, np.int64, np.int64, np.int32) for batch in batches for _, n, places in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        if not gathered:
+            return
+        doc, text, place = (np.concatenate(x) for x in zip(*gathered, strict=True))
+        order = np.lexsort((place, text, doc))
+        doc, text, place = doc[order], text[order], place[order]
+        new_doc = np.r_[True, (np.diff(doc) != 0) | (np.diff(text) != 0)]
+        begin = np.flatnonzero(new_doc | np.r_[True, np.diff(place) > window])
+        first, last = place[begin], place[np.r_[begin[1:], len(place)] - 1] + np.int32(window)
+        of = np.flatnonzero(new_doc)
+        offsets = np.searchsorted(begin, np.r_[of, len(place)]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x)) for x in (first, last)]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[of]), pa.array(text[of]), *lists], names=["id", "text_hash", "first", "last"])
+
+    sent = docs.where("id is not null").mapInArrow(suspects, "part int, n int, places binary, hashes binary")
+    starts = sent.repartitionById(parts, "part").mapInArrow(later_starts, "part int, n int, places binary")
+    return starts.repartitionById(parts, "part").mapInArrow(spans, "id bigint, text_hash bigint, first array<int>, last array<int>")
 
 
 def cut_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -159,32 +184,26 @@ def cut_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     replaced.
     """
     kept = [f for f in docs.schema if f.name not in NEW]
-    source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    starts = _repeated_starts(source, window, sketch_bits).groupBy("id").agg(F.collect_list("place").alias("places"), F.collect_list("check").alias("checks"))
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*(f"`{f.name}`" for f in kept if f.name != text)).alias("row"))
+    key = [F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")]
+    spans = _repeated_spans(docs.select(*key), window, sketch_bits)
+    rows = docs.select(*key, F.struct(*(f"`{f.name}`" for f in kept if f.name != text)).alias("row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                _, texts, row, places, checks = block.columns
+                texts, row, first, last = (block.column(block.schema.get_field_index(c)) for c in ("text", "row", "first", "last"))
                 words = words_of(texts)
-                at, hashes = windows_of(words, window)
-                hash_at = np.zeros(len(words.row) + 1, np.uint64)
-                hash_at[at] = hashes
-                cover = np.zeros(len(words.row) + window + 1, np.int32)
-                for k in np.flatnonzero(places.is_valid()):
-                    place, check = (np.frombuffer(b"".join(x[int(k)].as_py()), np.uint32) for x in (places, checks))
-                    place = np.minimum(place + words.first[k], len(words.row))
-                    place = np.unique(place[hash_at[place].astype(np.uint32) == check])  # else of another text with this id
-                    cover[place] += 1
-                    cover[place + window] -= 1
-                left = np.cumsum(cover)[: len(words.row)] == 0
+                cover = np.zeros(len(words.row) + 1, np.int32)
+                for places, step in ((first, 1), (last, -1)):
+                    of = np.asarray(pc.list_parent_indices(places))
+                    np.add.at(cover, np.asarray(places.flatten()) + words.first[of], step)
+                left = np.cumsum(cover)[:-1] == 0
                 n_words = np.diff(words.first)
                 n_left = np.diff(np.r_[0, np.cumsum(left)][words.first])
                 yield pa.RecordBatch.from_arrays([row, pa.array(n_words), pa.array(n_words - n_left), joined(words, left, n_left)], names=["row", *NEW])
 
     fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kept if f.name != text)
-    out = rows.join(starts, "id", "left").mapInArrow(cut, f"row struct<{fields}>, n_words bigint, n_removed bigint, kept_text string")
+    out = rows.join(spans, ["id", "text_hash"], "left").select("text", "row", "first", "last").mapInArrow(cut, f"row struct<{fields}>, n_words bigint, n_removed bigint, kept_text string")
     return out.select("row.*", *NEW)
 
 
