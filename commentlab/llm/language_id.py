@@ -114,6 +114,7 @@ def identify_languages(
         (suffix if suffix is not None else none).alias("suffix"), (host if host is not None else none).alias("host"),
     )
     scored = _with_text_scores(evidence, "text", models).withColumn("votes", F.when(F.length("text") > 0, _best(F.col("scores"))))
+    scored = scored.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).drop("text")
 
     # Per host, suffix and declared language: how many texts speak for each language.
     votes = [F.sum(F.when(F.col("votes") == k, 1).otherwise(0)).alias(f"n{k}") for k in range(n)]
@@ -141,7 +142,7 @@ def identify_languages(
     found = found.withColumn("total", total)
     posterior = 1 / F.aggregate("total", F.lit(0.0), lambda a, s: a + F.exp(s - F.array_max("total")))
     language = F.element_at(F.array(*map(F.lit, languages)), _best(F.col("total")) + 1)
-    accepted = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & (language != UNKNOWN) & (posterior >= LEAST_POSTERIOR)
+    accepted = F.col("lettered") & (language != UNKNOWN) & (posterior >= LEAST_POSTERIOR)
     return found.select("row.*", language.alias("language"), posterior.alias("posterior"), accepted.alias("accepted"))
 
 

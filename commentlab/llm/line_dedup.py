@@ -20,8 +20,8 @@ EDITS = 1
 MIN_CHARS = 10
 #: Shorter lines are removed for exact repeats only.
 MIN_NEAR_CHARS = 20
-#: Groups of characters whose counts are compared; one edit changes two counts by one at most.
-LETTERS = ("ae", "io", "nu", "tr", "sh", "ld", "0123456789", " .,")
+#: Characters whose counts are compared; one edit changes two counts by one at most.
+LETTERS = "etnraios"
 
 
 def segment(length: Column, edits: int, k: int) -> tuple[Column, Column]:
@@ -52,7 +52,7 @@ def partner_segments(line: Column, edits: int) -> Iterator[Column]:
 def near_pairs(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """`lines` has distinct texts: `line_hash` and `line`.  Returns the pairs of
     hashes `a` and `b` of lines that are 1 to `edits` edits apart, each once."""
-    counts = F.array(*(F.length("line") - F.length(F.translate("line", letters, "")) for letters in LETTERS))
+    counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(letter))) for letter in LETTERS))
     keyed = lambda keys: lines.select("line_hash", counts.alias("counts"), F.explode(F.array(*keys(F.col("line"), edits))).alias("key"))
     packed = lambda df, name: df.select("key", F.col("line_hash").alias(name), *(F.col("counts")[k].cast("short").alias(f"{name}{k}") for k in range(len(LETTERS))))
     indexed, probing = packed(keyed(own_segments), "a"), packed(keyed(partner_segments), "b")
