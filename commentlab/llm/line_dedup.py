@@ -53,7 +53,8 @@ def near_pairs(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """`lines` has distinct texts: `line_hash` and `line`.  Returns the pairs of
     hashes `a` and `b` of lines that are 1 to `edits` edits apart, each once."""
     counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(letter))) for letter in LETTERS))
-    keyed = lambda keys: lines.select("line_hash", counts.alias("counts"), F.explode(F.array(*keys(F.col("line"), edits))).alias("key"))
+    counted = lines.withColumn("counts", counts)  # before the explosion, so once per line
+    keyed = lambda keys: counted.select("line_hash", "counts", F.explode(F.array(*keys(F.col("line"), edits))).alias("key"))
     packed = lambda df, name: df.select("key", F.col("line_hash").alias(name), *(F.col("counts")[k].cast("short").alias(f"{name}{k}") for k in range(len(LETTERS))))
     indexed, probing = packed(keyed(own_segments), "a"), packed(keyed(partner_segments), "b")
     apart = sum((F.abs(F.col(f"a{k}") - F.col(f"b{k}")) for k in range(len(LETTERS))), F.lit(0))
