@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 # Largest vocabulary, in bytes of term text, that is shipped to executors.
 MAX_VOCABULARY_BYTES = 256 << 20
 
-_VECTOR_JSON = (
-    "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-)
-
 
 class VocabularyTooLarge(RuntimeError):
     pass
@@ -50,8 +46,7 @@ def binary_vectorizer(terms: list[str], input_col: str = "sanitized_text", outpu
 def vector_indices(vector: str | Column) -> Column:
     """Active indices of an ML vector column as array<int>, ascending."""
     v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_JSON)
-    return parsed["v"]["indices"]
+    return F.unwrap_udt(v)["indices"]
 
 
 def with_feature_indices(

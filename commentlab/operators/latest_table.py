@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.operators.recrawls import latest_copy
-from commentlab.session import delete_path, fresh_path, path_exists
+from commentlab.session import delete_path, fresh_path, is_complete, path_exists
 from commentlab.sources.staging import write_parquet
 
 PART = "part"
@@ -70,28 +70,31 @@ def upsert_latest(
     row is replaced only by a copy with a greater `order`.  `partition` must
     be the expression the table was created with.
 
-    The batch's latest copies and the merged partitions are each written to
-    a scratch folder first, so the table is never read and overwritten by
-    the same job, and a lost executor only repeats a stage.
+    The merged partitions are first written beside the table, then published.
+    If the job stops in between, the next upsert publishes the complete merged
+    copy it finds before anything else, so no stored row is lost.
     """
     part = partition if partition is not None else key_range(key)
     columns = [c for c in batch.columns if c != PART]
-    batch_path = fresh_path(spark, "upsert-batch")
-    merged_path = fresh_path(spark, "upsert-merged")
-    try:
-        latest = latest_copy(batch.select(*columns), key, order).withColumn(PART, part)
-        write_parquet(latest, batch_path)
-        staged = spark.read.parquet(batch_path)
-        if path_exists(spark, path):
-            # The touched partitions are few; adaptive execution broadcasts
-            # them when they are small enough and the scan is pruned to them.
-            touched = staged.select(PART).distinct()
-            stored = spark.read.parquet(path).join(touched, PART, "left_semi")
-            combined = stored.select(*columns, PART).unionByName(staged.select(*columns, PART))
-            write_parquet(latest_copy(combined, key, order), merged_path)
-            _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
-        else:
-            _write_parts(staged, path, dynamic=False)
-    finally:
-        delete_path(spark, batch_path)
+    batch_path, merged_path = fresh_path(spark, "upsert-batch"), f"{path.rstrip('/')}-merged"
+    if is_complete(spark, merged_path):
+        _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
+    latest = latest_copy(batch.select(*columns), key, order).withColumn(PART, part)
+    write_parquet(latest, batch_path)
+    staged = spark.read.parquet(batch_path)
+    if is_complete(spark, path):
+        touched = [r[0] for r in staged.select(PART).distinct().collect()]
+        stored = stored_partitions(spark, path, touched)
+        staged = latest_copy(stored.select(*columns, PART).unionByName(staged.select(*columns, PART)), key, order)
+        write_parquet(staged, merged_path, overwrite=True)
+        _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
         delete_path(spark, merged_path)
+    else:
+        _write_parts(staged, path, dynamic=False)
+    delete_path(spark, batch_path)
+
+
+def stored_partitions(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
+    """The named partitions of the table; no file of another one is read."""
+    table = spark.read.parquet(path)
+    return table.withColumn(PART, F.col(PART).cast("string")).where(F.col(PART).isin(parts))

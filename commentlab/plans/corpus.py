@@ -9,7 +9,6 @@ one stage, not the whole chain back to the raw comments.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 
@@ -23,7 +22,7 @@ from commentlab.operators import labels as label_ops
 from commentlab.operators import terms as terms_ops
 from commentlab.plans import duck_sql as D
 from commentlab.schemas import COMMENT_COLUMNS, LABEL_COLUMNS
-from commentlab.session import spread, work_path
+from commentlab.session import file_state, spread, work_path
 from commentlab.sources import staging, tables
 
 BAG = "sanitized_text"
@@ -31,26 +30,19 @@ CORPUS_COLUMNS = LABEL_COLUMNS + COMMENT_COLUMNS + [BAG]
 FEATURE_COLUMNS = ["input_id", "id", "retrieved_on", "stance", "poslabel", "neglabel", "half", "fold", "features", "feature_indices"]
 
 
-@functools.cache
-def code_version() -> str:
-    """Digest of this package's source: staged tables built by other code
-    are never mistaken for current ones."""
-    digest = hashlib.sha1()
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as fh:
-                digest.update(name.encode() + b"\0" + fh.read())
-    return digest.hexdigest()[:8]
+#: Raise it when staged tables or models of earlier versions can't be used any more.
+STAGED_FORMAT = 2
 
 
 def run_folder(spark: SparkSession, root: str, *parts: str) -> str:
-    """Work folder for the tables staged from one input root by this
-    version of the code."""
+    """Work folder for the tables staged from one state of the input files.
+    Other files, or other sizes or times of files, lead to another folder, so
+    everything built from them is built anew."""
     absolute = os.path.abspath(root) if "://" not in root else root
     name = os.path.basename(absolute.rstrip("/")) or "root"
-    digest = hashlib.sha1(absolute.encode()).hexdigest()[:10]
-    return work_path(spark, "staged", f"{name}-{digest}-{code_version()}", *parts)
+    state = [file_state(spark, f"{absolute.rstrip('/')}/{table}.parquet") for table in ("forum_comments", "stance_labels")]
+    digest = hashlib.sha1(repr((STAGED_FORMAT, absolute, state)).encode()).hexdigest()[:12]
+    return work_path(spark, "staged", f"{name}-{digest}", *parts)
 
 
 def with_term_bag(df: DataFrame, body: str = "body", out: str = BAG) -> DataFrame:

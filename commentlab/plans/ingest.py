@@ -18,17 +18,17 @@ from commentlab.sources import raw, staging
 
 def stage_raw_comments(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> DataFrame:
     """bzip2 JSON-line comments staged as Parquet."""
-    return staging.stage(spark, staged_path, lambda: raw.read_comments_json(spark, raw_path), refresh)
+    return staging.stage(spark, staged_path, lambda: raw.read_comments_json(spark, raw_path), refresh, inputs=[raw_path])
 
 
 def stage_raw_submissions(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> DataFrame:
     """bzip2 JSON-line submissions staged as Parquet."""
-    return staging.stage(spark, staged_path, lambda: raw.read_submissions_json(spark, raw_path), refresh)
+    return staging.stage(spark, staged_path, lambda: raw.read_submissions_json(spark, raw_path), refresh, inputs=[raw_path])
 
 
 def stage_raw_labels(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> DataFrame:
     """The label CSV file staged as Parquet of string columns."""
-    return staging.stage(spark, staged_path, lambda: raw.read_labels_csv(spark, raw_path), refresh)
+    return staging.stage(spark, staged_path, lambda: raw.read_labels_csv(spark, raw_path), refresh, inputs=[raw_path])
 
 
 def scan_json_comments(spark: SparkSession, raw_path: str) -> DataFrame:

@@ -201,7 +201,8 @@ def _run_training(spark: SparkSession, root: str, summary_path: str, folds_path:
         # so each of them is rebuilt once below.
         corpus_plan.corpus_for(spark, root, refresh=True)
     table = corpus_plan.feature_table_for(spark, root)
-    if not refresh and is_complete(spark, folds_path) and staging.is_current(spark, summary_path, upstream):
+    reusable = not refresh and is_complete(spark, folds_path) and staging.is_current(spark, summary_path, upstream)
+    if reusable and {r[0] for r in spark.read.parquet(folds_path).select("reg_param").distinct().collect()} == set(map(float, reg_grid)):
         return spark.read.parquet(summary_path)
     vectorizer = corpus_plan.vectorizer_for(spark, root)
     results = train_all(table, reg_grid)

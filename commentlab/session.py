@@ -83,6 +83,18 @@ def completed_at(spark: SparkSession, path: str) -> int | None:
     return int(fs.getFileStatus(marker).getModificationTime())
 
 
+def file_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time (ms) of every file at or under path."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(found)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

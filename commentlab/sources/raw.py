@@ -32,13 +32,15 @@ def read_submissions_json(spark: SparkSession, path: str) -> DataFrame:
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     """The label file with its header: column names come from the header,
     every column is a string (no type inference), values are not trimmed,
-    and an empty field is NULL.  The usual label columns come first."""
+    and an empty field is NULL.  A quoted field may hold commas, line breaks
+    and doubled quotes.  The usual label columns come first."""
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     known = [c for c in LABEL_COLUMNS if c in df.columns]
@@ -60,6 +62,7 @@ def write_labels_csv(df: DataFrame, path: str) -> None:
         df.coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

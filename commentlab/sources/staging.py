@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlab.session import completed_at, path_exists
+from commentlab.session import completed_at, file_state, path_exists
 
 
 class PathExistsError(RuntimeError):
@@ -61,6 +61,11 @@ def is_current(spark: SparkSession, path: str, upstream: list[str] | None = None
     return True
 
 
+def _older_than_inputs(spark: SparkSession, path: str, inputs: list[str]) -> bool:
+    done = completed_at(spark, path) or 0
+    return any(changed > done for source in inputs for _, _, changed in file_state(spark, source))
+
+
 def stage(
     spark: SparkSession,
     path: str,
@@ -68,16 +73,18 @@ def stage(
     refresh: bool = False,
     partition_by: list[str] | None = None,
     upstream: list[str] | None = None,
+    inputs: list[str] | None = None,
 ) -> DataFrame:
     """Return the staged table at path, building and writing it first unless
     a complete copy is already there.  A partial folder is overwritten, and
-    so is a copy older than one of its `upstream` staged tables.
+    so is a copy older than one of its `upstream` staged tables or than a file
+    of its `inputs`.
 
     `build` is only called on a miss, so a hit never touches the raw input.
     The result is always a read of the staged files, which cuts the lineage
     back to the raw input.
     """
     with lock_for(path):
-        if refresh or not is_current(spark, path, upstream):
+        if refresh or not is_current(spark, path, upstream) or _older_than_inputs(spark, path, inputs or []):
             write_parquet(build(), path, overwrite=True, partition_by=partition_by)
     return spark.read.parquet(path)

@@ -1,11 +1,14 @@
 """Latest-copy merging, the repeat report, bucketed upserts and staging."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from commentlab.operators import latest_table, recrawls
+from commentlab.plans import corpus
 from commentlab.session import delete_path, is_complete
-from commentlab.sources import staging
+from commentlab.sources import raw, staging
 
 
 def test_latest_copy_with_a_hot_key(spark):
@@ -120,3 +123,47 @@ def test_empty_batch_leaves_the_table(spark, scratch):
     latest_table.create_latest_table(spark.createDataFrame([("8000001", 1, "x")], schema), table)
     latest_table.upsert_latest(spark, table, spark.createDataFrame([], schema))
     assert [tuple(r) for r in latest_table.read_latest_table(spark, table).collect()] == [("8000001", 1, "x")]
+
+
+def test_changed_input_files_lead_to_new_stages(spark, scratch):
+    table = f"{scratch}/forum_comments.parquet"
+    spark.range(3).coalesce(1).write.parquet(table)
+    before = corpus.run_folder(spark, scratch, "x")
+    assert corpus.run_folder(spark, scratch, "x") == before
+    spark.range(9).coalesce(1).write.mode("append").parquet(table)
+    assert corpus.run_folder(spark, scratch, "x") != before
+
+
+def test_stage_rebuilds_when_an_input_file_is_newer(spark, scratch):
+    raw, path = f"{scratch}/raw", f"{scratch}/staged"
+    spark.range(3).write.parquet(raw)
+    build = lambda: spark.read.parquet(raw)
+    assert staging.stage(spark, path, build, inputs=[raw]).count() == 3
+    spark.range(2).write.mode("append").parquet(raw)
+    assert staging.stage(spark, path, build, inputs=[raw]).count() == 5
+
+
+def test_an_upsert_that_was_stopped_is_finished_by_the_next(spark, scratch):
+    """Stopped after a partition was deleted and before it was written again."""
+    table, schema = f"{scratch}/t", "id string, retrieved_on long, part string"
+    rows = [("aaaaaa1", 1), ("bbbbbb1", 1)]
+    latest_table.create_latest_table(spark.createDataFrame(rows, "id string, retrieved_on long"), table)
+    stored = spark.read.parquet(table).where("id = 'aaaaaa1'").select("id", "retrieved_on", "part")
+    part = stored.first()["part"]
+    spark.createDataFrame([tuple(r) for r in stored.collect()], schema).write.parquet(f"{table}-merged")
+    os.rename(f"{table}/part={part}", f"{scratch}/gone")
+    batch = spark.createDataFrame([("bbbbbb1", 2)], "id string, retrieved_on long")
+    latest_table.upsert_latest(spark, table, batch)
+    found = latest_table.read_latest_table(spark, table)
+    assert {(r["id"], r["retrieved_on"]) for r in found.collect()} == {("aaaaaa1", 1), ("bbbbbb1", 2)}
+    pruned = latest_table.stored_partitions(spark, table, [part])
+    filters = pruned._jdf.queryExecution().toString().split("PartitionFilters: ")[1]
+    assert part in filters[: filters.index("]")]
+
+
+def test_csv_with_doubled_quotes_and_line_breaks(spark, scratch):
+    """A label file made up for the test, as other tools write it."""
+    with open(f"{scratch}/labels.csv", "w") as file:
+        file.write('input_id,label_one,label_two,label_main\nx1,"say ""hi"", you","two\nlines",1\nx2,,0,-1\n')
+    found = raw.read_labels_csv(spark, f"{scratch}/labels.csv").collect()
+    assert [tuple(r) for r in found] == [("x1", 'say "hi", you', "two\nlines", "1"), ("x2", None, "0", "-1")]
