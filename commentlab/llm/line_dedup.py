@@ -21,7 +21,7 @@ MIN_CHARS = 10
 #: Shorter lines are removed for exact repeats only.
 MIN_NEAR_CHARS = 20
 #: Characters whose counts are compared; one edit changes two counts by one at most.
-LETTERS = "etnraios"
+LETTERS = "etan"
 
 
 def segment(length: Column, edits: int, k: int) -> tuple[Column, Column]:
