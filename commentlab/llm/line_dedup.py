@@ -15,6 +15,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlab.session import fresh_path
+
 EDITS = 1
 #: Shorter lines are left alone: they say too little to count as repeats.
 MIN_CHARS = 10
@@ -50,17 +52,24 @@ def partner_segments(line: Column, edits: int) -> Iterator[Column]:
 
 
 def near_pairs(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """`lines` has distinct texts: `line_hash` and `line`.  Returns the pairs of
-    hashes `a` and `b` of lines that are 1 to `edits` edits apart, each once."""
-    counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(letter))) for letter in LETTERS))
-    counted = lines.withColumn("counts", counts)  # before the explosion, so once per line
-    keyed = lambda keys: counted.select("line_hash", "counts", F.explode(F.array(*keys(F.col("line"), edits))).alias("key"))
-    packed = lambda df, name: df.select("key", F.col("line_hash").alias(name), *(F.col("counts")[k].cast("short").alias(f"{name}{k}") for k in range(len(LETTERS))))
-    indexed, probing = packed(keyed(own_segments), "a"), packed(keyed(partner_segments), "b")
+    """`lines` has `line_hash` and `line`, repeats allowed.  Returns the pairs of
+    hashes `a` and `b` of lines that are 1 to `edits` edits apart, each once.
+
+    Only hashes travel to find the candidates; the texts of these follow."""
+    keys = [(own, key) for own, found in ((True, own_segments), (False, partner_segments)) for key in found(F.col("line"), edits)]
+    counts = [(F.length("line") - F.length(F.replace("line", F.lit(letter)))).cast("short").alias(f"n{k}") for k, letter in enumerate(LETTERS)]
+    once = lines.select("line_hash", *counts, *(key.alias(f"key{k}") for k, (_, key) in enumerate(keys))).dropDuplicates(["line_hash"])
+    keyed = once.select("line_hash", *(f"n{k}" for k in range(len(LETTERS))), F.inline(F.array(*(F.struct(F.lit(own).alias("own"), F.col(f"key{k}").alias("key")) for k, (own, _) in enumerate(keys)))))
+    side = lambda own, name: keyed.where(own).select("key", F.col("line_hash").alias(name), *(F.col(f"n{k}").alias(f"{name}{k}") for k in range(len(LETTERS))))
     apart = sum((F.abs(F.col(f"a{k}") - F.col(f"b{k}")) for k in range(len(LETTERS))), F.lit(0))
-    pairs = indexed.join(probing, "key").where((F.col("a") != F.col("b")) & (apart <= 2 * edits))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    text = lambda name: lines.select(F.col("line_hash").alias(name), F.col("line").alias(f"line_{name}"))
+    pairs = side(F.col("own"), "a").join(side(~F.col("own"), "b"), "key").where((F.col("a") != F.col("b")) & (apart <= 2 * edits))
+
+    spark = lines.sparkSession
+    path = fresh_path(spark, "line-pairs")  # a table, so that its size is known to the joins below
+    pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(path)
+    pairs = spark.read.parquet(path)
+    texts = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
+    text = lambda name: texts.select(F.col("line_hash").alias(name), F.col("line").alias(f"line_{name}"))
     whole = pairs.join(text("a"), "a").join(text("b"), "b")
     return whole.where(F.levenshtein("line_a", "line_b", edits) > 0).select("a", "b")
 
@@ -87,7 +96,7 @@ def drop_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     first = places.groupBy("line_hash").agg(F.min("at").alias("first"))
 
     long = hashed.where(F.length("line") >= min_near_chars)
-    near = near_pairs(long.groupBy("line_hash").agg(F.first("line").alias("line")), edits).checkpoint()
+    near = near_pairs(long.select("line_hash", "line"), edits).checkpoint()
     both = near.union(near.select("b", "a")).toDF("line_hash", "other")
     ends = both.join(first, "line_hash").join(first.toDF("other", "other_first"), "other")
     linked = ends.groupBy("line_hash").agg(F.count("*").alias("links"), F.max(F.col("other_first") < F.col("first")).alias("late"))
