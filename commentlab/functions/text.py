@@ -61,14 +61,15 @@ FAST_TOKEN_PATTERN = "'*" + ALNUM + "(?:[^ ]*" + ALNUM + ")?'*|" + MARK_CLASS
 # Words the whole-text tokenizer would get wrong: an edge apostrophe with
 # another edge symbol between it and the core (lead or trail), or a word
 # without letters or digits that holds an apostrophe.  Rows with such a word
-# are tokenized word by word.
+# are tokenized word by word.  Possessive repeats (*+, ++) never give back
+# what they took, so a long run of symbols is read once.
 _EDGE = "[^\\p{L}\\p{N} ]"
 _EDGE_NOT_APOSTROPHE = "[^\\p{L}\\p{N}' ]"
 MISPLACED_APOSTROPHE = "|".join(
     [
-        "(?:^| )" + _EDGE + "*'" + _EDGE + "*" + _EDGE_NOT_APOSTROPHE + "'*" + ALNUM,
-        ALNUM + "'*" + _EDGE_NOT_APOSTROPHE + _EDGE + "*'" + _EDGE + "*(?: |$)",
-        "(?:^| )" + _EDGE + "*'" + _EDGE + "*(?: |$)",
+        "(?:^| )" + _EDGE_NOT_APOSTROPHE + "*+'++" + _EDGE_NOT_APOSTROPHE + _EDGE + "*+" + ALNUM,
+        ALNUM + "'*+" + _EDGE_NOT_APOSTROPHE + "++'" + _EDGE + "*+(?: |$)",
+        "(?:^| )" + _EDGE_NOT_APOSTROPHE + "*+'" + _EDGE + "*+(?: |$)",
     ]
 )
 

@@ -8,6 +8,7 @@ broadcast on a guess.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_labels(labels: DataFrame, comments: DataFrame, label_key: str = "input_id", comment_key: str = "id") -> DataFrame:
@@ -16,6 +17,8 @@ def join_labels(labels: DataFrame, comments: DataFrame, label_key: str = "input_
 
 
 def labels_without_comment(labels: DataFrame, comments: DataFrame, label_key: str = "input_id", comment_key: str = "id") -> DataFrame:
-    """Label lines whose id matches no comment line (an anti join)."""
-    ids = comments.select(comments[comment_key].alias("__cid"))
-    return labels.join(ids, labels[label_key] == ids["__cid"], "left_anti")
+    """Label lines whose id matches no comment line.  The comments are first
+    cut to the labelled ids, so that only those reach the anti join."""
+    wanted = labels.select(F.col(label_key).alias("__cid")).distinct()
+    found = comments.select(F.col(comment_key).alias("__cid")).join(wanted, "__cid", "left_semi").distinct()
+    return labels.join(found, labels[label_key] == found["__cid"], "left_anti")

@@ -78,8 +78,13 @@ def stance_pipeline(vectorizer: CountVectorizerModel, classifier: LogisticRegres
 
 
 def save_pipeline(model: PipelineModel, path: str) -> None:
-    """Write the model, replacing whatever the path held."""
+    """Write the model, replacing whatever the path held.  `load_pipeline` then
+    gives this session the model itself, without reading it back."""
     model.write().overwrite().save(path)
+    stamp = completed_at(SparkSession.active(), f"{path}/metadata")
+    if stamp is not None:
+        with _LOADED_GUARD:
+            _LOADED[path] = (stamp, model)
 
 
 _LOADED: dict[str, tuple[int, PipelineModel]] = {}

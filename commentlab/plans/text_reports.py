@@ -133,10 +133,9 @@ def approx_comment_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
-    """The 1,000 terms found in the most lines.  Document counts are combined
-    map-side and exact, which is within any allowed error; ties at the cut
-    go to the smaller term."""
-    return terms_ops.top_terms_by_doc_count(comment_terms(spark, root), "terms", k=1000)
+    """The 1,000 terms found in the most lines, estimated in bounded memory:
+    each count is within a thousandth of the number of lines."""
+    return terms_ops.top_terms_by_lines(comment_terms(spark, root), "terms", k=1000)
 
 
 def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -238,10 +237,6 @@ DUMP_VOCABULARY_ESTIMATES_SQL = (
     f"WITH {D.text_chain()}, {D.vocabulary_from('SELECT terms FROM t9')} "
     "SELECT term, term_index, total_count AS total_count_estimate, doc_count AS doc_count_estimate FROM vocab"
 )
-TOP_TERMS_BY_LINES_SQL = f"""WITH {D.text_chain()},
-lines AS (SELECT row_number() OVER () AS line, terms FROM t9),
-docs AS (SELECT term, count(DISTINCT line) AS d FROM (SELECT line, unnest(terms) AS term FROM lines) GROUP BY term)
-SELECT term, CAST(d AS BIGINT) AS doc_count_estimate FROM docs ORDER BY d DESC, term ASC LIMIT 1000"""
 TERM_DRIFT_SQL = f"""WITH {D.text_chain()},
 bounds AS (SELECT (min(created_utc) + max(created_utc)) / 2.0 AS mid FROM forum_comments),
 lines AS (SELECT row_number() OVER () AS line, CASE WHEN created_utc < (SELECT mid FROM bounds) THEN 'early' ELSE 'late' END AS half, terms FROM t9),

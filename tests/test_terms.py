@@ -72,13 +72,13 @@ def test_sketched_top_terms_within_the_allowed_error(spark, data_root):
 
     from commentlab.plans import text_reports
 
-    root = os.path.join(data_root, "sf0.01")
+    root = os.path.join(data_root, "sf0.1")
     lines = text_reports.comment_terms(spark, root)
     n = lines.count()
     exact = {r["term"]: r["doc_count_estimate"] for r in TO.top_terms_by_doc_count(lines, "terms", k=100_000).collect()}
     ranked = sorted(exact.values(), reverse=True)
     d = ranked[999]
-    got = {r["term"]: r["doc_count_estimate"] for r in TO.top_terms_by_lines(lines, "terms", k=1000).collect()}
+    got = {r["term"]: r["doc_count_estimate"] for r in text_reports.approx_top_terms(spark, root).collect()}
     assert len(got) == 1000
     slack = 0.001 * n
     for term, est in got.items():

@@ -1,6 +1,8 @@
 """Cleaner cases: each is (input, parsed, unigrams, bigrams, trigrams), the
 last four as space-joined strings."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,16 @@ def test_word_rule_equals_fast_rule(spark):
     ).collect()
     for r in out:
         assert r["fast"] == r["words"]
+
+
+def test_long_symbol_runs_take_linear_time(spark):
+    # A made-up text of 40,000 symbols, alone and around a word.
+    run = "'-" * 20_000
+    frame = lambda *bodies: T.with_tokens(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    frame("it's -'warm'- up").collect()
+    started = time.monotonic()
+    alone, around = frame(run, f"{run}word{run}").select("tokens").collect()
+    assert time.monotonic() - started < 3
+    quotes = "'" * 20_000
+    assert alone.tokens == [quotes]
+    assert around.tokens == [f"{quotes}word{quotes}"]
