@@ -67,11 +67,6 @@ def term_statistics(df: DataFrame, terms: str = "terms") -> DataFrame:
     )
 
 
-# Largest number of rows the final top-k merge may receive (tasks times k)
-# before the cut is first narrowed with a histogram of total counts.
-MAX_TOP_K_FAN_IN = 20_000_000
-
-
 def rank_vocabulary(
     stats: DataFrame,
     min_doc_count: int = MIN_DOC_COUNT,
@@ -83,33 +78,20 @@ def rank_vocabulary(
     """Keep terms with doc >= min_doc_count, rank them by total descending and
     term ascending, keep the first max_terms and number them from 0.
 
-    The ranking is a top-k: every task keeps its best max_terms rows and one
-    task merges them.  When tasks times max_terms could exceed
-    MAX_TOP_K_FAN_IN, the smallest total count that can still make the cut
-    is found first from a histogram of total counts, and only terms at or
-    above it are ranked.  The result, at most max_terms rows, is written to
-    `path` (a fresh folder under the checkpoint folder by default) and read
-    back, which cuts the lineage.
+    The smallest total count that can still make the cut is found first from
+    a histogram of total counts, so the one task that numbers the terms gets
+    at most max_terms of them and those tied at the cut.  The result is
+    written to `path` (a fresh folder under the checkpoint folder by default)
+    and read back, which cuts the lineage.
     """
     spark = stats.sparkSession
-    kept = stats.where(F.col(doc) >= min_doc_count)
-    cached = None
-    # The per-term aggregate has at most spark.sql.shuffle.partitions tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if tasks * max_terms > MAX_TOP_K_FAN_IN:
-        cached = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        hist = cached.groupBy(total).agg(F.count(F.lit(1)).alias("__terms"))
-        from_top = Window.orderBy(F.col(total).desc()).rowsBetween(Window.unboundedPreceding, 0)
-        boundary = (
-            hist.withColumn("__at_least", F.sum("__terms").over(from_top))
-            .where(F.col("__at_least") >= max_terms)
-            .agg(F.max(total).alias("cut"))
-            .first()
-        )
-        cut = boundary["cut"] if boundary is not None else None
-        kept = cached if cut is None else cached.where(F.col(total) >= cut)
+    kept = stats.where(F.col(doc) >= min_doc_count).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranked = kept.orderBy(F.col(total).desc(), F.col("term").asc()).limit(max_terms)
+        histogram = kept.groupBy(total).agg(F.count(F.lit(1)).alias("__terms"))
+        from_top = Window.orderBy(F.col(total).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        reached = histogram.withColumn("__at_least", F.sum("__terms").over(from_top)).where(F.col("__at_least") >= max_terms)
+        cut = reached.agg(F.max(total).alias("cut")).first()["cut"]  # None: all terms fit
+        ranked = (kept if cut is None else kept.where(F.col(total) >= cut)).orderBy(F.col(total).desc(), F.col("term").asc()).limit(max_terms)
         order = Window.orderBy(F.col(total).desc(), F.col("term").asc())
         vocab = ranked.select(
             "term",
@@ -120,8 +102,7 @@ def rank_vocabulary(
         target = path or fresh_path(spark, "vocabulary")
         vocab.coalesce(1).write.mode("overwrite").parquet(target)
     finally:
-        if cached is not None:
-            cached.unpersist()
+        kept.unpersist()
     return spark.read.parquet(target)
 
 

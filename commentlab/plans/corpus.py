@@ -56,7 +56,8 @@ def build_labelled_corpus(labels: DataFrame, comments: DataFrame) -> DataFrame:
     the text work.  Every label and comment column is kept."""
     joined = joins.join_labels(labels.select(*LABEL_COLUMNS), comments.select(*COMMENT_COLUMNS))
     joined = spread(joined, basis=comments)
-    return with_term_bag(joined.select(*LABEL_COLUMNS, *COMMENT_COLUMNS)).select(*CORPUS_COLUMNS)
+    cleaned = with_term_bag(joined.select(*LABEL_COLUMNS, *COMMENT_COLUMNS)).select(*CORPUS_COLUMNS)
+    return cleaned.hint("rebalance")  # a few whole files, not one per scan task
 
 
 def labelled_corpus(spark: SparkSession, labels: DataFrame, comments: DataFrame, path: str, refresh: bool = False) -> DataFrame:

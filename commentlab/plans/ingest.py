@@ -9,10 +9,11 @@ partial one is rebuilt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commentlab.plans import corpus as corpus_plan
 from commentlab.plans import training_run
-from commentlab.schemas import COMMENT_COLUMNS
+from commentlab.schemas import COMMENT_COLUMNS, COMMENTS
 from commentlab.sources import raw, staging
 
 
@@ -21,6 +22,23 @@ def stage_raw_comments(spark: SparkSession, raw_path: str, staged_path: str, ref
     return staging.stage(spark, staged_path, lambda: raw.read_comments_json(spark, raw_path), refresh, inputs=[raw_path])
 
 
+def stage_damaged_comments(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> tuple[DataFrame, dict[str, int]]:
+    """Stage a comment dump that holds malformed lines.  One pass over the
+    dump writes two tables below staged_path: `malformed=false` has the
+    comments, `malformed=true` the text of the lines set aside.
+
+    Returns both together, one row per line with `raw_line` NULL for the
+    comments, and how many lines went to each table."""
+    def build() -> DataFrame:
+        lines = raw.read_damaged_json_lines(spark, raw_path, COMMENTS)
+        return lines.withColumn("malformed", F.col(raw.RAW_LINE).isNotNull())
+
+    staged = staging.stage(spark, staged_path, build, refresh, partition_by=["malformed"], inputs=[raw_path])
+    lines = {str(r["malformed"]).lower(): r["count"] for r in staged.groupBy("malformed").count().collect()}
+    counts = {"comments": lines.get("false", 0), "malformed": lines.get("true", 0)}
+    return staged.drop("malformed"), counts
+
+
 def stage_raw_submissions(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> DataFrame:
     """bzip2 JSON-line submissions staged as Parquet."""
     return staging.stage(spark, staged_path, lambda: raw.read_submissions_json(spark, raw_path), refresh, inputs=[raw_path])

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlab.functions import text as T
-from commentlab.plans import duck_sql as D
+from commentlab.operators import recrawls
 from commentlab.operators import terms as terms_ops
-from commentlab.session import spread
+from commentlab.plans import duck_sql as D
+from commentlab.plans.table_reports import LATEST_COMMENTS_SQL
+from commentlab.session import fresh_path, spread
 from commentlab.sources import tables
 
 KEYS = ["id", "retrieved_on"]
@@ -143,6 +145,33 @@ def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
     return terms_ops.distinct_terms_estimate(comment_terms(spark, root), "terms")
 
 
+def word_collocations(spark: SparkSession, root: str, min_comments: int = terms_ops.MIN_DOC_COUNT) -> DataFrame:
+    """Pairs of neighbouring words in at least min_comments comments, and how
+    much more often they stand together than chance would have it (`lift`).
+    Each comment counts once, by its latest crawl; a pair never spans a
+    sentence mark.
+
+    A pair is counted as one term, its words joined by the space that no word
+    can hold.  The counts are written once and summed by first and by second
+    word, sums that combine map-side."""
+    latest = recrawls.latest_copy(tables.comments(spark, root, KEYS + ["body"]))
+    tokens = T.with_tokens(spread(latest.select("body"), basis=tables.comments(spark, root, KEYS)), "body", "tokens")
+    following = F.transform("tokens", lambda t, i: F.concat_ws(" ", t, F.get("tokens", i + 1)))
+    pairs = F.filter(following, lambda p: p.contains(" ") & ~p.rlike(r"^[!.,?;:] | [!.,?;:]$"))
+    path = fresh_path(spark, "word-pairs")
+    terms_ops.term_statistics(tokens.select(pairs.alias("terms"))).write.parquet(path)
+    words = F.split("term", " ")
+    counted = spark.read.parquet(path).select(
+        words[0].alias("first_word"), words[1].alias("second_word"), F.col("total_count").alias("pair_count"), F.col("doc_count").alias("comment_count")
+    )
+    all_pairs = counted.agg(F.sum("pair_count")).first()[0]
+    firsts = counted.groupBy("first_word").agg(F.sum("pair_count").alias("__first"))
+    seconds = counted.groupBy("second_word").agg(F.sum("pair_count").alias("__second"))
+    kept = counted.where(F.col("comment_count") >= min_comments).join(firsts, "first_word").join(seconds, "second_word")
+    lift = F.col("pair_count").cast("double") * F.lit(all_pairs) / (F.col("__first").cast("double") * F.col("__second"))
+    return kept.select("first_word", "second_word", "pair_count", "comment_count", lift.alias("lift"))
+
+
 def vocabulary_drift(spark: SparkSession, root: str, top: int = 100, min_doc_count: int = 10) -> DataFrame:
     """The `top` terms whose share of comment lines changes most between the
     early and the late half of the posting window (split at the midpoint of
@@ -237,6 +266,15 @@ DUMP_VOCABULARY_ESTIMATES_SQL = (
     f"WITH {D.text_chain()}, {D.vocabulary_from('SELECT terms FROM t9')} "
     "SELECT term, term_index, total_count AS total_count_estimate, doc_count AS doc_count_estimate FROM vocab"
 )
+WORD_PAIRS_SQL = f"""WITH latest AS ({LATEST_COMMENTS_SQL}), {D.text_chain("latest")},
+places AS (SELECT id, tokens, unnest(range(1, len(tokens))) AS i FROM t9),
+pairs AS (SELECT id, tokens[i] AS a, tokens[i + 1] AS b FROM places
+          WHERE tokens[i] NOT IN {D.MARK_LIST} AND tokens[i + 1] NOT IN {D.MARK_LIST}),
+counted AS (SELECT a, b, count(*) AS n, count(DISTINCT id) AS d FROM pairs GROUP BY a, b),
+summed AS (SELECT *, sum(n) OVER () AS p, sum(n) OVER (PARTITION BY a) AS l, sum(n) OVER (PARTITION BY b) AS r FROM counted)
+SELECT a AS first_word, b AS second_word, CAST(n AS BIGINT) AS pair_count, CAST(d AS BIGINT) AS comment_count,
+       CAST(n AS DOUBLE) * CAST(p AS DOUBLE) / (CAST(l AS DOUBLE) * CAST(r AS DOUBLE)) AS lift
+FROM summed WHERE d >= 10"""
 TERM_DRIFT_SQL = f"""WITH {D.text_chain()},
 bounds AS (SELECT (min(created_utc) + max(created_utc)) / 2.0 AS mid FROM forum_comments),
 lines AS (SELECT row_number() OVER () AS line, CASE WHEN created_utc < (SELECT mid FROM bounds) THEN 'early' ELSE 'late' END AS half, terms FROM t9),

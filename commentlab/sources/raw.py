@@ -5,20 +5,32 @@ hand-label CSV file."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commentlab.schemas import COMMENTS, LABEL_COLUMNS, SUBMISSIONS
 
+RAW_LINE = "raw_line"
+
 
 def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """JSON lines with the declared schema, or with one inferred from every
     line when schema is None.  A field missing from a line is NULL; text is
-    kept byte for byte."""
-    reader = spark.read.option("mode", "PERMISSIVE")
+    kept byte for byte.  With a declared schema, a malformed line stops the
+    job; read_damaged_json_lines sets such lines aside."""
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("samplingRatio", 1.0).option("primitivesAsString", False)
-    return reader.json(path)
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.option("samplingRatio", 1.0).option("primitivesAsString", False).json(path)
+
+
+def read_damaged_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One row per line, with a column `raw_line`: NULL for a good line, the
+    line's text for one that is no complete JSON object or has a value that
+    does not fit its column.  All other columns of such a row are NULL."""
+    apart = StructType([*schema.fields]).add(RAW_LINE, "string")
+    lines = spark.read.schema(apart).option("columnNameOfCorruptRecord", RAW_LINE).json(path)
+    good = F.col(RAW_LINE).isNull()
+    return lines.select(*(F.when(good, F.col(c)).alias(c) for c in schema.names), RAW_LINE)
 
 
 def read_comments_json(spark: SparkSession, path: str) -> DataFrame:

@@ -25,6 +25,7 @@ CASES = [
     (text_reports.term_occurrences, text_reports.TERM_OCCURRENCES_SQL),
     (text_reports.comment_vocabulary, text_reports.DUMP_VOCABULARY_SQL),
     (text_reports.approx_comment_vocabulary, text_reports.DUMP_VOCABULARY_ESTIMATES_SQL),
+    (text_reports.word_collocations, text_reports.WORD_PAIRS_SQL),
     (text_reports.vocabulary_drift, text_reports.TERM_DRIFT_SQL),
     (text_reports.community_top_terms, text_reports.COMMUNITY_TOP_TERMS_SQL),
     (table_reports.filter_sarcasm, table_reports.NOT_SARCASTIC_SQL),

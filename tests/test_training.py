@@ -93,6 +93,11 @@ def test_stance_summaries_agree_with_scores(spark, data_root):
         mine = [s for s in scored if s["community"] == community]
         assert r["predicted_positive"] == sum(s["pos_pred"] for s in mine)
         assert r["mean_neg_probability"] == pytest.approx(sum(s["neg_probability"] for s in mine) / len(mine))
+    threads = M.thread_stance(spark, root).collect()
+    assert sum(r["comments"] for r in threads) == sum(r["comments"] for r in by_community.values())
+    assert len({r["link_id"] for r in threads}) == len(threads)
+    assert all(r["positive_share"] == r["positive"] / r["comments"] for r in threads)
+    assert any(r["title"] is not None for r in threads)
     by_day = M.stance_by_day(spark, root).collect()
     assert sum(r["comments"] for r in by_day) == len(scored)
 
