@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.llm.components import components
@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at similarity 0.8 shares no band with probability 0.00005.
 BANDS, BAND_REGISTERS = 25, 5
+#: A larger bucket is cut into blocks of about so many documents, which are compared block by block.
+BLOCK_DOCS = 1024
 
 
 def shingles(words: Words, n_texts: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,6 +119,67 @@ def _similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return sides.select("a", "b", "bag_a", "bag_b").mapInArrow(compare, "a bigint, b bigint").checkpoint()
 
 
+def highest_similarities(bags: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each bag of `left` with each of `right` (places in `bags`): a bound
+    that their probability Jaccard similarity can't exceed.
+
+    With a and b the parts of the two bags that lie on shared items, it is
+    1 / (1 / a + 1 / b - 1); for bags without repeats, the similarity itself."""
+    sizes = np.array([len(x) for x in bags])
+    items, counts = np.unique(np.repeat(np.arange(len(bags), dtype=np.uint64), sizes) << np.uint64(32) | np.concatenate(bags), return_counts=True)
+    of = (items >> np.uint64(32)).astype(np.int64)
+    _, column, holders = np.unique(items & np.uint64(0xFFFFFFFF), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(holders[column] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    of, counts, column = of[shared], counts[shared], np.cumsum(np.diff(column[shared], prepend=-1) > 0) - 1
+    a, b = (np.zeros((len(left), len(right)), np.float32) for _ in range(2))
+    for begin in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [begin, begin + 4096]))
+        weights = np.zeros((len(bags), min(4096, column[-1] + 1 - begin)), np.float32)
+        weights[of[part], column[part] - begin] = counts[part]
+        held = (weights > 0).astype(np.float32)
+        a += weights[left] @ held[right].T
+        b += held[left] @ weights[right].T
+    with np.errstate(divide="ignore"):
+        return 1 / (sizes[left][:, None] / a + sizes[right] / b - 1)
+
+
+def _links_between_groups(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """`members` has `key`, `id` and `group`.  Links that join all groups between
+    which two members of one bucket are similar enough.
+
+    Every pair of different groups is compared, inside the tasks; a task returns
+    fewer links than it has documents."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, block, group = (table.column(c).to_numpy() for c in ("id", "block", "group"))
+        held = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("bag")]
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        close = (highest_similarities(held, left, right) >= least - 1e-5) & (group[left][:, None] != group[right])
+        joined: dict[int, int] = {}
+
+        def top(g: int) -> int:
+            while g in joined:
+                g = joined[g]
+            return g
+
+        links = []
+        for a, b in zip(*(side[at].tolist() for side, at in zip((left, right), np.nonzero(close), strict=True)), strict=True):
+            x, y = top(int(group[a])), top(int(group[b]))
+            if x != y and probability_jaccard(held[a], held[b]) >= least:
+                joined[max(x, y)] = min(x, y)
+                links.append((ids[a], ids[b]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    # Buckets with the same members are compared once; those of two have been.
+    buckets = members.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("content"), (F.min("group") != F.max("group")).alias("apart"))
+    buckets = buckets.where("apart AND size > 2").groupBy("size", "content").agg(F.min("key").alias("key"))
+    n = F.ceil(F.col("size") / BLOCK_DOCS)
+    dealt = members.join(buckets, "key").withColumn("block", F.pmod(F.xxhash64("id", F.lit("block")), n)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
+    dealt = dealt.select("key", "id", "group", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return dealt.join(bags, "id").groupBy("key", "first", "second").applyInArrow(compare, "a bigint, b bigint").checkpoint()
+
+
 def duplicate_classes(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
     shingle_words: int = SHINGLE_WORDS, bands: int = BANDS, band_registers: int = BAND_REGISTERS,
@@ -130,9 +193,9 @@ def duplicate_classes(
     document without words is a class of its own, and rows without an id are
     left out.
 
-    Copies are represented by the smallest id.  Of a large bucket no pairs are
-    enumerated: its members are compared with the one that shares most bands
-    with others, then neighbours that are still apart with each other.
+    Copies are represented by the smallest id.  The members of a bucket are
+    compared with the one that shares most bands with others, which joins most
+    copies; then all members that are still apart with each other.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     signed = _signed(docs, shingle_words, bands, band_registers).checkpoint()
@@ -148,13 +211,9 @@ def duplicate_classes(
     spokes = members.join(centres, "key").select(F.col("id").alias("a"), "b").where("a != b").distinct()
     links = _similar(spokes, bags, similarity)
 
-    joined = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("centre"))
-    apart = members.join(joined, "id", "left").groupBy("key", F.coalesce("centre", "id").alias("centre")).agg(F.min("id").alias("id"))
-    after = F.lag("id").over(Window.partitionBy("key").orderBy(F.xxhash64("id", "key")))
-    neighbours = apart.select(F.col("id").alias("a"), after.alias("b")).where("b is not null")
-    neighbours = neighbours.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    tried = spokes.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = links.union(_similar(neighbours.join(tried, ["a", "b"], "left_anti"), bags, similarity))
+    groups = components(links).withColumnsRenamed({"node": "id", "component": "group"})
+    grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group")).checkpoint()
+    links = links.union(_links_between_groups(grouped, bags, similarity))
 
     classes = components(links)
     copies = signed.select("id", "content").join(distinct.select("content", F.col("id").alias("node")), "content")

@@ -59,6 +59,33 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert found.count() == len(table)
 
 
+def test_copies_among_texts_that_share_a_template(spark, monkeypatch):
+    """Texts made up for the test: all are alike, but only the pairs are copies."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 50)
+    rng = random.Random(5)
+    template, rows = [f"t{k}" for k in range(200)], []
+    for k in range(300):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(36)]
+        rows.append((k, " ".join(template + own)))
+        if k < 100:
+            rows.append((1000 + k, " ".join(template + [f"c{k}" if at in (4, 13, 22, 31) else w for at, w in enumerate(own)])))
+    bags = {k: bag(t) for k, t in rows}
+    assert all(exact(bags[k], bags[1000 + k]) > 0.8 for k in range(100))
+    assert max(exact(bags[0], bags[k]) for k in range(1, 300)) < 0.75
+    found = dict(map(tuple, near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert found == {k: k % 1000 for k, _ in rows}
+
+
+def test_no_pair_is_more_similar_than_its_bound():
+    rng = np.random.default_rng(3)
+    bags = [rng.integers(0, 60, rng.integers(1, 90)).astype(np.uint32) for _ in range(40)] + [np.arange(k, k + 50, dtype=np.uint32) for k in range(9)]
+    every = np.arange(len(bags))
+    bounds = near_duplicates.highest_similarities(bags, every, every)
+    similar = np.array([[near_duplicates.probability_jaccard(a, b) for b in bags] for a in bags])
+    assert (similar <= bounds + 1e-5).all()
+    assert bounds[40:, 40:] == pytest.approx(similar[40:, 40:], abs=1e-5)
+
+
 def test_registers_agree_as_often_as_bags_are_similar():
     rng = np.random.default_rng(2)
     a = rng.integers(1, 80, 300).astype(np.uint64)
