@@ -15,6 +15,14 @@ def test_blocks_of_odd_markup():
     assert html_text.page_blocks("<" * 50 + "p>" * 3)[0].text
 
 
+def test_stray_quotes_in_tags():
+    texts = lambda page: [b.text for b in html_text.page_blocks(page)]
+    assert texts("<img alt=Bob's src=x><p>First sentence.</p><p>It's the second.</p>") == ["First sentence.", "It's the second."]
+    assert texts("""<p class="a"">One "two".</p><p 'x>Three's</p>""") == ['One "two".', "Three's"]
+    assert texts("""<a href=/?q="x>y</a><p title = "1 > 0" id='a>b'>z"</p>""") == ["y", 'z"']
+    assert texts('<p class="a>b</p><p>c</p>') == ["b", "c"]
+
+
 def page(rng):
     """A page made up for the test."""
     say = lambda n: " ".join(rng.choices(["lorem", "ipsum", "dolor", "sit"], k=n)) + "."
