@@ -17,12 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlab.llm.words import blocks
 
-#: Labelled texts that the trigram models are fitted on, the first by a hash of the text.
+#: Different labelled texts that each language's trigram model is fitted on at most, the first by a hash of the text.
 TRAINING_ROWS = 4_000
 BINS = 1 << 16
 UNKNOWN = "und"
@@ -44,7 +44,10 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def trigram_models(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """`labelled` has `text` and `language`.  Returns the languages and, per
-    language and trigram bin, the log probability; the last row is the even model."""
+    language and trigram bin, the log probability; the last row is the even model.
+
+    Each language has a model, fitted on up to `rows` different texts.  They are
+    chosen by hash, so that only the chosen texts are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -56,7 +59,11 @@ def trigram_models(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list
         if counts:
             yield pa.RecordBatch.from_arrays([pa.array(counts), pa.array([c.astype(np.int64).tobytes() for c in counts.values()])], names=["language", "counts"])
 
-    sample = labelled.where("text is not null and language is not null").select("text", "language").orderBy(F.xxhash64("text"), "language").limit(rows)
+    hashed = labelled.where("text is not null and language is not null").select("text", "language", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    chosen = hashed.select("language", "hash").distinct().withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    sample = hashed.join(F.broadcast(chosen), ["language", "hash"]).groupBy("language", "hash").agg(F.first("text").alias("text"))
+    sample = sample.select("text", "language").repartition("language")  # one count per language
     counted = {r.language: np.frombuffer(r.counts, np.int64) for r in sample.mapInArrow(count, "language string, counts binary").collect()}
     languages = sorted(counted)
     even = np.full((1, BINS), -np.log(BINS))

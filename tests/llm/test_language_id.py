@@ -32,3 +32,12 @@ def test_host_and_declared_language_settle_short_texts(spark):
     assert {r.id: r.language for r in found.where("id >= 200 AND id < 204").collect()} == {200: "es", 201: "fr", 202: "fr", 203: "es"}
     assert found.count() == len(rows)
     assert language_id.identify_languages(docs.limit(0), labelled.limit(0)).count() == 0
+
+
+def test_rare_languages_have_models_and_copies_count_once(spark):
+    """Texts made up for the test."""
+    once = [(f"the house number {k} is white", "en") for k in range(400)] + [("la domo estas blanka", "eo"), ("talo on valkoinen", "fi")]
+    languages, models = language_id.trigram_models(spark.createDataFrame(once, "text string, language string"), 20)
+    assert languages == ["en", "eo", "fi", "und"]
+    repeated = spark.createDataFrame(once + once[:300] + once[-2:] * 50, "text string, language string")
+    assert (language_id.trigram_models(repeated, 20)[1] == models).all()
