@@ -8,7 +8,7 @@ the hashes of its words; both are mixed so that every bit can be used.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -120,3 +120,55 @@ def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Itera
         held += size
     if begin < batch.num_rows:
         yield batch.slice(begin)
+
+
+def spaced_chunks(texts: pa.Array) -> Words:
+    """Cut each text, with a space put before it, at single spaces between words.
+
+    A cut lies before a space that follows a character other than white space and
+    has no ASCII white space behind it.  Tokenizers that join a space to the word
+    behind it, or drop spaces, never have a token across such a place, so the
+    tokens of a text are those of its chunks.  After some marks beyond ASCII,
+    whose bytes begin like those of wide spaces, no cut is made.  A null text is
+    a single space."""
+    _, inside, values = _byte_tables(BLANKS, False)
+    texts = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts.cast(pa.large_string()).fill_null(""), pa.scalar(" ", pa.large_string()))
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    at = np.flatnonzero(data[3:-1] == 0x20) + 3
+    third, second, last = data[at - 3], data[at - 2], data[at - 1]
+    wide = (second == 0xC2) | ((third == 0xE1) & (second == 0x9A)) | ((third == 0xE2) & (second <= 0x81)) | ((third == 0xE3) & (second == 0x80))
+    at = at[inside[last] & ~((last >= 0x80) & wide) & inside[data[at + 1]]]
+    start = np.union1d(offsets[:-1], at)
+    end = np.r_[start[1:], len(data)][: len(start)]
+    first = np.searchsorted(start, offsets)
+    return Words(np.repeat(np.arange(len(texts)), np.diff(first)), start, end, range_hashes(values[data], start, end, BYTE_BASE), first, data)
+
+
+def repeated(parts: list[np.ndarray], of: np.ndarray) -> np.ndarray:
+    """The arrays `parts[k]`, one after the other, for each k of `of`."""
+    sizes = np.array([len(part) for part in parts], np.int64)
+    taken = sizes[of]
+    places = np.arange(taken.sum()) + np.repeat((np.cumsum(sizes) - sizes)[of] - (np.cumsum(taken) - taken), taken)
+    return np.concatenate(parts)[places] if parts else np.empty(0, np.int64)
+
+
+class ChunkTable:
+    """What `encode` returns for each distinct chunk, kept between blocks.  Only
+    chunks not seen before are encoded, so frequent words cost next to nothing."""
+
+    def __init__(self, encode: Callable[[list[str]], list], most: int = 1 << 17) -> None:
+        self.encode, self.most, self.held = encode, most, {}
+
+    def of(self, chunks: Words) -> tuple[list, np.ndarray]:
+        """The entries of the distinct chunks, and the entry's place for each chunk."""
+        distinct, at, of = np.unique(chunks.hash, return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        if len(self.held) + len(keys) > self.most:
+            self.held.clear()
+        new = [k for k, key in enumerate(keys) if key not in self.held]
+        texts = [chunks.data[chunks.start[at[k]] : chunks.end[at[k]]].tobytes().decode(errors="replace") for k in new]
+        if new:
+            self.held.update(zip((keys[k] for k in new), self.encode(texts), strict=True))
+        return [self.held[key] for key in keys], of
