@@ -11,18 +11,21 @@ to a power of two, a length that needs no padding either.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from commentlab.llm.words import ChunkTable, blocks, repeated, spaced_chunks
+from commentlab.llm.words import CHUNK_BLOCK_BYTES, ChunkTable, blocks, repeated, spaced_chunks
 
 TOKENS, SEGMENTS, LOSS_TOKENS = 4096, 256, 4096
 #: Examples to choose from: a task packs so many tokens at a time, or so many examples.
@@ -32,27 +35,48 @@ WORD_FILE, END_ID = "word_bpe_49k.json", 2
 
 @lru_cache(maxsize=2)
 def _id_table(path: str) -> ChunkTable:
-    tokenizer = Tokenizer.from_file(path)
-    return ChunkTable(lambda chunks: [np.array(found.ids, np.uint32) for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    """Encodes chunks of text; each distinct word only once.  Normalizing, splitting
+    and merging follow the tokenizer's file; chunks with a special token, or with
+    the mark that joins them here, go through the whole tokenizer."""
+    tokenizer, mark = Tokenizer.from_file(path), "\0"
+    steps = json.loads(tokenizer.to_str())
+    words = regex.compile(steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    apart = regex.compile("|".join(map(regex.escape, [mark, *(token["content"] for token in steps["added_tokens"])])))
+    spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    @lru_cache(maxsize=1 << 18)
+    def word_ids(word: str) -> bytes:
+        return np.array([token.id for token in tokenizer.model.tokenize(spelled(word)[0][0])], "<u4").tobytes()
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        normal = tokenizer.normalizer.normalize_str(mark.join("" if apart.search(chunk) else chunk for chunk in chunks)).split(mark)
+        found = [b"".join(map(word_ids, words.findall(chunk))) for chunk in normal]
+        for k, chunk in enumerate(chunks):
+            if apart.search(chunk):
+                found[k] = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
+
+    return ChunkTable(encode, 1 << 18)
 
 
 def with_token_ids(docs: DataFrame, *, text: str = "text", path: str | None = None, end_id: int = END_ID) -> DataFrame:
     """Every row of `docs` with `ids` in place of its text: the tokens' ids and
     `end_id`, as unsigned little-endian 32-bit numbers.  A null text is empty.
-    The tokenizer at `path` must drop white space."""
+    The tokenizer at `path` must normalize, drop white space and split into words
+    by a pattern, and then merge the bytes of each word."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _id_table(path or f"{os.environ['TOKENIZER_DIR']}/{WORD_FILE}")
         for batch in batches:
-            for block in blocks(batch, text):
+            for block in blocks(batch, text, CHUNK_BLOCK_BYTES):
                 at = block.schema.get_field_index(text)
                 chunks = spaced_chunks(block.column(at))
                 entries, of = table.of(chunks)
-                entries.append(np.array([end_id], np.uint32))
+                entries.append(np.array([end_id], "<u4").tobytes())
                 of = np.insert(of, chunks.first[1:], len(entries) - 1)
                 ends = np.r_[0, np.cumsum(np.array([len(entry) for entry in entries])[of])][np.r_[0, chunks.first[1:] + np.arange(1, block.num_rows + 1)]]
-                data = repeated(entries, of).astype("<u4")
-                ids = pa.Array.from_buffers(pa.large_binary(), block.num_rows, [None, pa.py_buffer(ends * 4), pa.py_buffer(data)]).cast(pa.binary())
+                data = repeated(entries, of, "<u4")
+                ids = pa.Array.from_buffers(pa.large_binary(), block.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
                 kept = [k for k in range(block.num_columns) if k != at]
                 yield pa.RecordBatch.from_arrays([*(block.column(k) for k in kept), ids], names=[*(block.schema.names[k] for k in kept), "ids"])
 
@@ -62,42 +86,38 @@ def with_token_ids(docs: DataFrame, *, text: str = "text", path: str | None = No
 
 
 class Pool:
-    """Examples waiting for a place: ranges of one array of tokens."""
+    """Examples waiting for a place: ranges of one array of tokens.  Each needs
+    one segment, its tokens and those of them that bear loss."""
 
-    def __init__(self, ends: np.ndarray, loss: np.ndarray, limits: np.ndarray) -> None:
-        self.limits = limits.astype(float)
+    def __init__(self, begin: np.ndarray, end: np.ndarray, loss: np.ndarray, limits: np.ndarray) -> None:
+        self.begin, self.end, self.limits = begin, end, limits
         self.loss_before = np.r_[0, np.cumsum(loss)]  # of all tokens
-        self.begin, self.end = ends[:-1].copy(), ends[1:].copy()
-        self.needs = np.ones((len(self.begin), 3))  # tokens, segments, tokens that bear loss
-        self.measure(slice(None))
-
-    def measure(self, which: slice | int) -> None:
-        self.needs[which, 0] = self.end[which] - self.begin[which]
-        self.needs[which, 2] = self.loss_before[self.end[which]] - self.loss_before[self.begin[which]]
+        self.tokens, self.loss = (end - begin).astype(float), (self.loss_before[end] - self.loss_before[begin]).astype(float)
 
     def take(self, room: np.ndarray) -> tuple[int, int, int] | None:
         """An example, or the beginning of one, for the room left; it leaves the pool."""
-        open_ = self.needs[:, 0] > 0
-        fits = open_ & (self.needs <= room).all(axis=1)
+        fits = (self.tokens <= room[0]) & (self.loss <= room[2])
         if room[1] == 1:  # the last segment has to fill the sequence
-            fits &= self.needs[:, 0] == room[0]
-        if fits.any():
-            k = int(np.argmax(np.where(fits, self.needs @ (room / self.limits**2), -1)))
-            stop = self.end[k]
-        else:
-            k = int(np.argmax(self.needs[:, 0]))
+            fits &= self.tokens == room[0]
+        # The segment adds the same to each product.
+        products = (self.tokens * (room[0] / self.limits[0] ** 2) + self.loss * (room[2] / self.limits[2] ** 2)) * fits
+        k = int(products.argmax())
+        stop = self.end[k]
+        if not products[k]:
+            k = int(self.tokens.argmax())
             loss_stop = np.searchsorted(self.loss_before, self.loss_before[self.begin[k]] + room[2], "right") - 1
-            stop = min(self.end[k], self.begin[k] + int(room[0]), loss_stop)
+            stop = min(self.end[k], self.begin[k] + room[0], loss_stop)
         piece = (k, int(self.begin[k]), int(stop))
         if piece[1] == piece[2]:
             return None
-        self.begin[k] = stop
-        self.measure(k)
+        self.put_back(k, stop)
         return piece
 
     def put_back(self, k: int, begin: int) -> None:
+        """The example waits from here on."""
         self.begin[k] = begin
-        self.measure(k)
+        self.tokens[k] = self.end[k] - begin
+        self.loss[k] = self.loss_before[self.end[k]] - self.loss_before[begin]
 
     def sequence(self) -> list[tuple[int, int, int]]:
         """The pieces (example, begin, end) of the next sequence.  If it can't be
@@ -155,10 +175,8 @@ def pack_sequences(examples: DataFrame, *, ids: str = "ids", loss: str | None =
             sizes = np.array([len(one) for one in data], np.int64)
             first = np.cumsum(sizes) - sizes
             flat = np.concatenate(data)
-            pool = Pool(np.r_[first, len(flat)], np.concatenate(masks), limits)
-            pool.begin += starts
-            pool.measure(slice(None))
-            waiting, found = pool.needs[:, 0].sum(), []
+            pool = Pool(first + starts, first + sizes, np.concatenate(masks), limits)
+            waiting, found = pool.tokens.sum(), []
             while waiting and (last or waiting >= 8 * tokens):
                 pieces = pool.sequence()
                 at = 0
@@ -166,7 +184,7 @@ def pack_sequences(examples: DataFrame, *, ids: str = "ids", loss: str | None =
                     found.append((k, begin, stop, sequence_id, at))
                     at += stop - begin
                 waiting, sequence_id = waiting - at, sequence_id + 1
-            left = np.flatnonzero(pool.needs[:, 0])
+            left = np.flatnonzero(pool.tokens)
             rest = block.take(pa.array(left)), (pool.begin - first)[left]
             if not found:
                 return None, *rest

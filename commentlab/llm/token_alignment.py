@@ -10,8 +10,10 @@ whole corpus tells which id of one vocabulary stands for an id of the other.
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,24 +21,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from commentlab.llm.words import ChunkTable, blocks, repeated, spaced_chunks
+from commentlab.llm.words import CHUNK_BLOCK_BYTES, ChunkTable, blocks, repeated, spaced_chunks
 
-BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+#: How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Aligned(NamedTuple):
-    """The tokens of a chunk of text, A's and B's, group by group."""
+    """The tokens of a chunk of text, A's and B's, group by group: 32-bit ids and
+    numbers of tokens in each group, and 64-bit links (A's id << 32 | B's id)."""
 
-    a: np.ndarray
-    a_sizes: np.ndarray  # tokens of A in each group
-    b: np.ndarray
-    b_sizes: np.ndarray
-    links: np.ndarray  # A's id << 32 | B's id
+    a: bytes
+    a_sizes: bytes
+    b: bytes
+    b_sizes: bytes
+    links: bytes
 
 
-NOTHING = Aligned(*(np.empty(0, np.int64) for _ in Aligned._fields))
+NOTHING = Aligned(*[b""] * 5)
 
 
 def coalesced(a_start: np.ndarray, a_end: np.ndarray, b_start: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,15 +62,6 @@ def overlapping(a_start: np.ndarray, a_end: np.ndarray, b_start: np.ndarray, b_e
     return a, np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
 
 
-def byte_level_bytes(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of each id.  A byte-level vocabulary writes printable bytes as
-    themselves and the others, in order, as the characters from 256 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = sorted(set(range(256)) - set(shown))
-    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    return [bytes(byte[c] for c in tokenizer.id_to_token(k)) for k in range(tokenizer.get_vocab_size())]
-
-
 def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
     """The bytes of each id; one byte for a piece such as <0x0A>."""
     return [bytes([int(model.id_to_piece(k)[3:5], 16)]) if model.is_byte(k) else model.id_to_piece(k).replace("▁", " ").encode() for k in range(model.get_piece_size())]
@@ -75,35 +71,38 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
 def chunk_table(folder: str | None) -> ChunkTable:
     """Aligns chunks of text; None for one that the tokens don't spell."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    tokenizer = Tokenizer.from_file(f"{folder}/{BYTE_LEVEL_FILE}")
-    tokenizer.encode_special_tokens = True  # their strings are plain text here
+    with open(f"{folder}/{RANK_FILE}", "rb") as file:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encode_a = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     model = SentencePieceProcessor(model_file=f"{folder}/{PIECE_FILE}")
-    spelled_a, spelled_b = byte_level_bytes(tokenizer), piece_bytes(model)
-    lengths_a, lengths_b = (np.array([len(x) for x in spelled]) for spelled in (spelled_a, spelled_b))
+    spelled_a, spelled_b = sorted(ranks, key=ranks.get), piece_bytes(model)
 
     def align(chunks: list[str]) -> list[Aligned | None]:
-        ids_a = [found.ids for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        ids_a = [encode_a(chunk) for chunk in chunks]
         ids_b = model.encode([chunk[1:] for chunk in chunks], num_threads=1)  # it adds the space itself
-        right = [b"".join(spelled_a[k] for k in a) == b"".join(spelled_b[k] for k in b) == chunk.encode() for chunk, a, b in zip(chunks, ids_a, ids_b, strict=True)]
+        spelled = [chunk.encode() for chunk in chunks]
+        right = [b"".join([spelled_a[k] for k in a]) == b"".join([spelled_b[k] for k in b]) == text for text, a, b in zip(spelled, ids_a, ids_b, strict=True)]
+        ends = np.cumsum([len(text) for text in compress(spelled, right)])
         sides = []
-        for ids, lengths in ((ids_a, lengths_a), (ids_b, lengths_b)):
-            flat = np.array([k for one, fits in zip(ids, right, strict=True) if fits for k in one], np.int64)
-            end = np.cumsum(lengths[flat])
-            sides.append((flat, end - lengths[flat], end))
+        for ids, lengths in ((ids_a, [len(x) for x in spelled_a]), (ids_b, [len(x) for x in spelled_b])):
+            flat = np.fromiter(chain.from_iterable(compress(ids, right)), np.int64)
+            end = np.cumsum(np.array(lengths)[flat])
+            sides.append((flat, end - np.array(lengths)[flat], end))
         (a, *range_a), (b, *range_b) = sides
         group_a, group_b = coalesced(*range_a, *range_b)
         at_a, at_b = overlapping(*range_a, *range_b)
         together = range_a[1][at_a] == range_b[1][at_b]
-        links, link_end = (a[at_a] << 32 | b[at_b])[together], range_a[1][at_a][together]
-        ends = np.cumsum([len(chunk.encode()) for chunk, fits in zip(chunks, right, strict=True) if fits])
-        last_a, last_b, last_link = (np.searchsorted(end, ends, "right") for end in (range_a[1], range_b[1], link_end))
-        sizes_a, sizes_b = np.bincount(group_a), np.bincount(group_b)
-        last_group = group_a[last_a - 1] + 1 if len(a) else last_a
-        cut = lambda values, last: np.split(values, last[:-1])
-        found = map(Aligned, *(cut(v, k) for v, k in ((a, last_a), (sizes_a, last_group), (b, last_b), (sizes_b, last_group), (links, last_link)))) if len(ends) else iter(())
+        last_a, last_b, last_link = (np.searchsorted(end, ends, "right") for end in (range_a[1], range_b[1], range_a[1][at_a[together]]))
+        last_group = group_a[last_a - 1] + 1
+
+        def cut(values: np.ndarray, last: np.ndarray, kind: str) -> list[bytes]:
+            data, stops = values.astype(kind).tobytes(), (last * np.dtype(kind).itemsize).tolist()
+            return [data[start:stop] for start, stop in zip([0, *stops], stops, strict=False)]
+
+        found = map(Aligned, cut(a, last_a, "i4"), cut(np.bincount(group_a), last_group, "i4"), cut(b, last_b, "i4"), cut(np.bincount(group_b), last_group, "i4"), cut((a[at_a] << 32 | b[at_b])[together], last_link, "i8"))
         return [next(found) if fits else None for fits in right]
 
-    return ChunkTable(align)
+    return ChunkTable(align, 1 << 18)
 
 
 def aligned_block(texts: pa.Array, folder: str | None) -> tuple[list[Aligned], np.ndarray, np.ndarray]:
@@ -127,8 +126,7 @@ def summed(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
 
 def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Cut values into lists of the given sizes."""
-    values = values if isinstance(values, pa.Array) else pa.array(values.astype(np.int32))
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), values)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 def link_counts(docs: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
@@ -136,10 +134,10 @@ def link_counts(docs: DataFrame, text: str = "text", folder: str | None = None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", CHUNK_BLOCK_BYTES):
                 entries, of, _ = aligned_block(block.column(0), folder)
-                times = np.repeat(np.bincount(of, minlength=len(entries)), [len(entry.links) for entry in entries])
-                links, place = np.unique(np.concatenate([entry.links for entry in entries]), return_inverse=True)
+                times = np.repeat(np.bincount(of, minlength=len(entries)), [len(entry.links) // 8 for entry in entries])
+                links, place = np.unique(np.frombuffer(b"".join([entry.links for entry in entries]), "i8"), return_inverse=True)
                 yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(np.bincount(place, times, len(links)).astype(np.int64))], names=["link", "n"])
 
     found = docs.select(F.col(text).alias("text")).mapInArrow(count, "link bigint, n bigint")
@@ -177,13 +175,14 @@ def align_tokens(docs: DataFrame, *, text: str = "text", folder: str | None = No
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = sent.value
         for batch in batches:
-            for block in blocks(batch, text):
+            for block in blocks(batch, text, CHUNK_BLOCK_BYTES):
                 entries, of, row = aligned_block(block.column(block.schema.get_field_index(text)), folder)
-                at = np.searchsorted(links, np.concatenate([entry.links for entry in entries]))
-                entry_of = np.repeat(np.arange(len(entries)), [len(entry.links) for entry in entries])
-                per_entry = [np.array([len(entry.a_sizes) for entry in entries]), np.bincount(entry_of, minlength=len(entries)), summed(best[at], entry_of, len(entries)), summed(counts[at], entry_of, len(entries))]
+                at = np.searchsorted(links, np.frombuffer(b"".join([entry.links for entry in entries]), "i8"))
+                n_links = np.array([len(entry.links) // 8 for entry in entries], np.int64)
+                entry_of = np.repeat(np.arange(len(entries)), n_links)
+                per_entry = [np.array([len(entry.a_sizes) // 4 for entry in entries], np.int64), n_links, summed(best[at], entry_of, len(entries)), summed(counts[at], entry_of, len(entries))]
                 n_groups, *sums = (summed(values[of], row, block.num_rows) for values in per_entry)
-                a, b = (_lists(repeated([entry[k] for entry in entries], of), repeated([entry[k + 1] for entry in entries], of)) for k in (0, 2))
+                a, b = (_lists(repeated([entry[k] for entry in entries], of, "i4"), repeated([entry[k + 1] for entry in entries], of, "i4")) for k in (0, 2))
                 groups = _lists(pa.StructArray.from_arrays([a, b], names=["a", "b"]), n_groups)
                 yield pa.RecordBatch.from_arrays([*block.columns, groups, *map(pa.array, sums)], names=[*block.schema.names, *new])
 

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 BLOCK_BYTES = 4 << 20
+#: Smaller, as the chunks held between blocks take memory too.
+CHUNK_BLOCK_BYTES = 1 << 20
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but digits and small letters; used on lower-cased text.
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -140,34 +142,37 @@ def spaced_chunks(texts: pa.Array) -> Words:
     third, second, last = data[at - 3], data[at - 2], data[at - 1]
     wide = (second == 0xC2) | ((third == 0xE1) & (second == 0x9A)) | ((third == 0xE2) & (second <= 0x81)) | ((third == 0xE3) & (second == 0x80))
     at = at[inside[last] & ~((last >= 0x80) & wide) & inside[data[at + 1]]]
-    start = np.union1d(offsets[:-1], at)
+    cuts = np.zeros(len(data), bool)
+    cuts[offsets[:-1]] = cuts[at] = True
+    start = np.flatnonzero(cuts)
     end = np.r_[start[1:], len(data)][: len(start)]
     first = np.searchsorted(start, offsets)
     return Words(np.repeat(np.arange(len(texts)), np.diff(first)), start, end, range_hashes(values[data], start, end, BYTE_BASE), first, data)
 
 
-def repeated(parts: list[np.ndarray], of: np.ndarray) -> np.ndarray:
-    """The arrays `parts[k]`, one after the other, for each k of `of`."""
-    sizes = np.array([len(part) for part in parts], np.int64)
+def repeated(parts: list[bytes], of: np.ndarray, kind: str) -> np.ndarray:
+    """The numbers in `parts[k]`, one after the other, for each k of `of`."""
+    sizes = np.array([len(part) for part in parts], np.int64) // np.dtype(kind).itemsize
     taken = sizes[of]
     places = np.arange(taken.sum()) + np.repeat((np.cumsum(sizes) - sizes)[of] - (np.cumsum(taken) - taken), taken)
-    return np.concatenate(parts)[places] if parts else np.empty(0, np.int64)
+    return np.frombuffer(b"".join(parts), kind)[places]
 
 
 class ChunkTable:
-    """What `encode` returns for each distinct chunk, kept between blocks.  Only
-    chunks not seen before are encoded, so frequent words cost next to nothing."""
+    """What `encode` returns for each distinct chunk, kept between blocks, up to
+    `most` of them.  Only chunks not seen before are encoded."""
 
-    def __init__(self, encode: Callable[[list[str]], list], most: int = 1 << 17) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], most: int) -> None:
         self.encode, self.most, self.held = encode, most, {}
 
     def of(self, chunks: Words) -> tuple[list, np.ndarray]:
         """The entries of the distinct chunks, and the entry's place for each chunk."""
         distinct, at, of = np.unique(chunks.hash, return_index=True, return_inverse=True)
         keys = distinct.tolist()
-        if len(self.held) + len(keys) > self.most:
-            self.held.clear()
         new = [k for k, key in enumerate(keys) if key not in self.held]
+        if len(self.held) + len(new) > self.most:
+            self.held.clear()
+            new = range(len(keys))
         texts = [chunks.data[chunks.start[at[k]] : chunks.end[at[k]]].tobytes().decode(errors="replace") for k in new]
         if new:
             self.held.update(zip((keys[k] for k in new), self.encode(texts), strict=True))

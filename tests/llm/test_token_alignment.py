@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from base64 import b64decode
 from collections import Counter, defaultdict
 
 from sentencepiece import SentencePieceProcessor
@@ -20,10 +21,12 @@ TEXTS = [
 
 def brute(texts):
     folder = os.environ["TOKENIZER_DIR"]
-    a = Tokenizer.from_file(f"{folder}/{token_alignment.BYTE_LEVEL_FILE}")
+    a = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=f"{folder}/{token_alignment.PIECE_FILE}")
-    spelled_a, spelled_b = token_alignment.byte_level_bytes(a), token_alignment.piece_bytes(b)
+    with open(f"{folder}/{token_alignment.RANK_FILE}", "rb") as file:
+        spelled_a = [b64decode(line.split()[0]) for line in file]
+    spelled_b = token_alignment.piece_bytes(b)
     rows = []
     for text in texts:
         whole = " " + (text or "")
