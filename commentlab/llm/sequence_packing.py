@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,42 +36,40 @@ WORD_FILE, END_ID = "word_bpe_49k.json", 2
 
 @lru_cache(maxsize=2)
 def _id_table(path: str) -> ChunkTable:
-    """Encodes chunks of text; each distinct word only once.  Normalizing, splitting
-    and merging follow the tokenizer's file; chunks with a special token, or with
-    the mark that joins them here, go through the whole tokenizer."""
+    """Encodes chunks of text.  Normalizing, splitting and merging follow the
+    tokenizer's file; chunks with a special token, or with the mark that joins
+    them here, go through the whole tokenizer."""
     tokenizer, mark = Tokenizer.from_file(path), "\0"
     steps = json.loads(tokenizer.to_str())
     words = regex.compile(steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
     apart = regex.compile("|".join(map(regex.escape, [mark, *(token["content"] for token in steps["added_tokens"])])))
     spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    @lru_cache(maxsize=1 << 18)
-    def word_ids(word: str) -> bytes:
-        return np.array([token.id for token in tokenizer.model.tokenize(spelled(word)[0][0])], "<u4").tobytes()
+    def word_ids(word: str) -> list[int]:
+        return [token.id for token in tokenizer.model.tokenize(spelled(word)[0][0])]
 
     def encode(chunks: list[str]) -> list[bytes]:
-        normal = tokenizer.normalizer.normalize_str(mark.join("" if apart.search(chunk) else chunk for chunk in chunks)).split(mark)
-        found = [b"".join(map(word_ids, words.findall(chunk))) for chunk in normal]
-        for k, chunk in enumerate(chunks):
-            if apart.search(chunk):
-                found[k] = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        return found
+        special = {k: tokenizer.encode(chunk, add_special_tokens=False).ids for k, chunk in enumerate(chunks) if apart.search(chunk)}
+        normal = tokenizer.normalizer.normalize_str(mark.join(["" if k in special else chunk for k, chunk in enumerate(chunks)])).split(mark)
+        found = [special.get(k) or [n for word in words.findall(chunk) for n in word_ids(word)] for k, chunk in enumerate(normal)]
+        return [array("I", ids).tobytes() for ids in found]
 
-    return ChunkTable(encode, 1 << 18)
+    return ChunkTable(encode, 3 << 17)
 
 
 def with_token_ids(docs: DataFrame, *, text: str = "text", path: str | None = None, end_id: int = END_ID) -> DataFrame:
     """Every row of `docs` with `ids` in place of its text: the tokens' ids and
     `end_id`, as unsigned little-endian 32-bit numbers.  A null text is empty.
     The tokenizer at `path` must normalize, drop white space and split into words
-    by a pattern, and then merge the bytes of each word."""
+    by a pattern that keeps letters and marks apart, and then merge the bytes of
+    each word."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _id_table(path or f"{os.environ['TOKENIZER_DIR']}/{WORD_FILE}")
         for batch in batches:
             for block in blocks(batch, text, CHUNK_BLOCK_BYTES):
                 at = block.schema.get_field_index(text)
-                chunks = spaced_chunks(block.column(at))
+                chunks = spaced_chunks(block.column(at), at_marks=True)
                 entries, of = table.of(chunks)
                 entries.append(np.array([end_id], "<u4").tobytes())
                 of = np.insert(of, chunks.first[1:], len(entries) - 1)

@@ -13,17 +13,17 @@ import os
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
-from commentlab.llm.words import CHUNK_BLOCK_BYTES, ChunkTable, blocks, repeated, spaced_chunks
+from commentlab.llm.words import CHUNK_BLOCK_BYTES, ChunkTable, blocks, spaced_chunks
 
 RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level vocabulary splits a text before it merges bytes.
@@ -31,17 +31,16 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 
 class Aligned(NamedTuple):
-    """The tokens of a chunk of text, A's and B's, group by group: 32-bit ids and
-    numbers of tokens in each group, and 64-bit links (A's id << 32 | B's id)."""
+    """The tokens of a chunk of text."""
 
-    a: bytes
-    a_sizes: bytes
-    b: bytes
-    b_sizes: bytes
-    links: bytes
+    groups: str
+    links: bytes  # 64 bits each: A's id << 32 | B's id
+    n_a: int
+    n_b: int
+    n_groups: int
 
 
-NOTHING = Aligned(*[b""] * 5)
+NOTHING = Aligned("", b"", 0, 0, 0)
 
 
 def coalesced(a_start: np.ndarray, a_end: np.ndarray, b_start: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,17 +91,21 @@ def chunk_table(folder: str | None) -> ChunkTable:
         group_a, group_b = coalesced(*range_a, *range_b)
         at_a, at_b = overlapping(*range_a, *range_b)
         together = range_a[1][at_a] == range_b[1][at_b]
+        links = (a[at_a] << 32 | b[at_b])[together].tobytes()
         last_a, last_b, last_link = (np.searchsorted(end, ends, "right") for end in (range_a[1], range_b[1], range_a[1][at_a[together]]))
         last_group = group_a[last_a - 1] + 1
-
-        def cut(values: np.ndarray, last: np.ndarray, kind: str) -> list[bytes]:
-            data, stops = values.astype(kind).tobytes(), (last * np.dtype(kind).itemsize).tolist()
-            return [data[start:stop] for start, stop in zip([0, *stops], stops, strict=False)]
-
-        found = map(Aligned, cut(a, last_a, "i4"), cut(np.bincount(group_a), last_group, "i4"), cut(b, last_b, "i4"), cut(np.bincount(group_b), last_group, "i4"), cut((a[at_a] << 32 | b[at_b])[together], last_link, "i8"))
+        # Ids with the mark before them: a comma inside a group, else the group's start.
+        side = lambda ids, group, start: [(start if first else ",") + str(k) for k, first in zip(ids.tolist(), (np.diff(group, prepend=-1) > 0).tolist(), strict=True)]
+        order = np.argsort(np.r_[2 * group_a, 2 * group_b + 1], kind="stable")
+        text = np.array([*side(a, group_a, ";"), *side(b, group_b, "|")], object)[order].tolist()
+        stops = [np.r_[0, x].tolist() for x in (last_a, last_b, last_group, last_a + last_b, last_link * 8)]
+        found = (
+            Aligned("".join(text[t0:t1])[1:], links[l0:l1], a1 - a0, b1 - b0, g1 - g0)
+            for (a0, a1), (b0, b1), (g0, g1), (t0, t1), (l0, l1) in zip(*map(pairwise, stops), strict=True)
+        )
         return [next(found) if fits else None for fits in right]
 
-    return ChunkTable(align, 1 << 18)
+    return ChunkTable(align, 3 << 17)
 
 
 def aligned_block(texts: pa.Array, folder: str | None) -> tuple[list[Aligned], np.ndarray, np.ndarray]:
@@ -124,11 +127,6 @@ def summed(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
-    """Cut values into lists of the given sizes."""
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), values if isinstance(values, pa.Array) else pa.array(values))
-
-
 def link_counts(docs: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
     """How often each pair of ids is linked in all texts: `link` and `n`."""
 
@@ -147,22 +145,22 @@ def link_counts(docs: DataFrame, text: str = "text", folder: str | None = None)
 def align_tokens(docs: DataFrame, *, text: str = "text", folder: str | None = None) -> DataFrame:
     """Every row of `docs` with both tokenizers' tokens of " " + text:
 
-    `groups`: arrays `a` and `b` of ids for each shortest stretch of text at
-    whose ends both have a token boundary; `n_links`: pairs of tokens that end
-    together; `count_sum`: over these, how often the corpus links the two ids;
-    `n_best`: those whose ids are linked as often as any pair with the same id
-    of B.
+    `groups`: for each shortest stretch of text at whose ends both have a token
+    boundary, A's ids and B's, as in `17,4|9;3|8,5`; `n_a`, `n_b` and `n_groups`:
+    their numbers; `n_links`: pairs of tokens that end together; `count_sum`: over
+    these, how often the corpus links the two ids; `n_best`: those whose ids are
+    linked as often as any pair with the same id of B.
 
     `folder` holds the tokenizers' files, TOKENIZER_DIR by default.  A null or
     empty text has no groups; nor has one that the tokens of A or B don't spell
     byte by byte.  Repeated rows count each time.  Columns of `docs` with the
-    four names are replaced.
+    seven names are replaced.
 
     Of two tokens that end together, one's bytes end with the other's.  So there
     are fewer pairs than bytes in both vocabularies, about half a million,
     whatever the size of the corpus; they are sent to every task.
     """
-    new = ["groups", "n_links", "n_best", "count_sum"]
+    new = ["groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     docs = docs.drop(*new)
     table = link_counts(docs, text, folder).orderBy("link").toArrow()
     links, counts = (table.column(k).to_numpy() for k in range(2))
@@ -180,28 +178,19 @@ def align_tokens(docs: DataFrame, *, text: str = "text", folder: str | None = No
                 at = np.searchsorted(links, np.frombuffer(b"".join([entry.links for entry in entries]), "i8"))
                 n_links = np.array([len(entry.links) // 8 for entry in entries], np.int64)
                 entry_of = np.repeat(np.arange(len(entries)), n_links)
-                per_entry = [np.array([len(entry.a_sizes) // 4 for entry in entries], np.int64), n_links, summed(best[at], entry_of, len(entries)), summed(counts[at], entry_of, len(entries))]
-                n_groups, *sums = (summed(values[of], row, block.num_rows) for values in per_entry)
-                a, b = (_lists(repeated([entry[k] for entry in entries], of, "i4"), repeated([entry[k + 1] for entry in entries], of, "i4")) for k in (0, 2))
-                groups = _lists(pa.StructArray.from_arrays([a, b], names=["a", "b"]), n_groups)
-                yield pa.RecordBatch.from_arrays([*block.columns, groups, *map(pa.array, sums)], names=[*block.schema.names, *new])
+                sizes = [np.array([entry[k] for entry in entries], np.int64) for k in (2, 3, 4)]
+                sums = [summed(values[of], row, block.num_rows) for values in (*sizes, n_links, summed(best[at], entry_of, len(entries)), summed(counts[at], entry_of, len(entries)))]
+                written, stops = [entries[k].groups for k in of.tolist()], np.searchsorted(row, np.arange(block.num_rows + 1)).tolist()
+                groups = [";".join(written[start:stop]) for start, stop in pairwise(stops)]
+                yield pa.RecordBatch.from_arrays([*block.columns, pa.array(groups, pa.string()), *map(pa.array, sums)], names=[*block.schema.names, *new])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(align, f"{fields}, groups array<struct<a: array<int>, b: array<int>>>, n_links bigint, n_best bigint, count_sum bigint")
-
-
-def written(groups: str) -> Column:
-    """Groups as text: ids joined by commas, A's and B's by a bar, groups by semicolons."""
-    ids = lambda of: F.array_join(of.cast("array<string>"), ",")
-    return F.array_join(F.transform(groups, lambda group: F.concat(ids(group["a"]), F.lit("|"), ids(group["b"]))), ";")
+    return docs.mapInArrow(align, f"{fields}, groups string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint")
 
 
 def alignment_report(spark, root: str) -> DataFrame:
     """For each document: how its tokens of the two vocabularies line up, with a
     digest of the groups."""
     found = align_tokens(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
-    total = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
-    return found.select(
-        "doc_id", total("a").alias("n_a"), total("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
-        F.when(F.size("groups") > 0, F.sha2(written("groups"), 256)).otherwise("").alias("groups_sha256"),
-    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

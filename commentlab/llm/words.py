@@ -25,6 +25,8 @@ BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but digits and small letters; used on lower-cased text.
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
+_MARKS, _LETTERS = (np.isin(np.arange(256), list(of)) for of in (b".,;:!?", bytes([*range(65, 91), *range(97, 123)])))
+
 
 class Words(NamedTuple):
     """The words of a block of texts, in order."""
@@ -124,7 +126,7 @@ def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Itera
         yield batch.slice(begin)
 
 
-def spaced_chunks(texts: pa.Array) -> Words:
+def spaced_chunks(texts: pa.Array, at_marks: bool = False) -> Words:
     """Cut each text, with a space put before it, at single spaces between words.
 
     A cut lies before a space that follows a character other than white space and
@@ -132,7 +134,10 @@ def spaced_chunks(texts: pa.Array) -> Words:
     behind it, or drop spaces, never have a token across such a place, so the
     tokens of a text are those of its chunks.  After some marks beyond ASCII,
     whose bytes begin like those of wide spaces, no cut is made.  A null text is
-    a single space."""
+    a single space.
+
+    With `at_marks`, texts are also cut between a letter from a to z and a mark
+    such as a comma, for tokenizers that never join the two."""
     _, inside, values = _byte_tables(BLANKS, False)
     texts = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts.cast(pa.large_string()).fill_null(""), pa.scalar(" ", pa.large_string()))
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -142,6 +147,9 @@ def spaced_chunks(texts: pa.Array) -> Words:
     third, second, last = data[at - 3], data[at - 2], data[at - 1]
     wide = (second == 0xC2) | ((third == 0xE1) & (second == 0x9A)) | ((third == 0xE2) & (second <= 0x81)) | ((third == 0xE3) & (second == 0x80))
     at = at[inside[last] & ~((last >= 0x80) & wide) & inside[data[at + 1]]]
+    if at_marks:
+        mark = np.flatnonzero(_MARKS[data])
+        at = np.r_[at, mark[_LETTERS[data[mark - 1]]]]
     cuts = np.zeros(len(data), bool)
     cuts[offsets[:-1]] = cuts[at] = True
     start = np.flatnonzero(cuts)

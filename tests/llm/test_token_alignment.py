@@ -96,5 +96,5 @@ def test_overlaps_inside_a_group():
 def test_other_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b", 7)], "id string, body string, n_links int")
     row = token_alignment.align_tokens(docs, text="body").first()
-    assert row.id is None and row.n_links == 2 and len(row.groups) == 2
+    assert row.id is None and row.n_links == 2 and row.groups.count(";") == 1
     assert token_alignment.align_tokens(docs.where("false"), text="body").count() == 0
