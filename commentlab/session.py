@@ -95,6 +95,25 @@ def file_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a file written by write_small_file, None when absent."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.create(hpath, True)
+    stream.write(text.encode())
+    stream.close()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

@@ -25,12 +25,21 @@ def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def read_damaged_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One row per line, with a column `raw_line`: NULL for a good line, the
-    line's text for one that is no complete JSON object or has a value that
-    does not fit its column.  All other columns of such a row are NULL."""
+    line's text for one that is not one complete JSON object (an empty line, two
+    objects, a list) or has a value that does not fit its column.  All other
+    columns of such a row are NULL.
+
+    The parser stops at the end of the first value, so each line is also parsed
+    inside a list and inside an object: text after it breaks one of the two."""
     apart = StructType([*schema.fields]).add(RAW_LINE, "string")
-    lines = spark.read.schema(apart).option("columnNameOfCorruptRecord", RAW_LINE).json(path)
-    good = F.col(RAW_LINE).isNull()
-    return lines.select(*(F.when(good, F.col(c)).alias(c) for c in schema.names), RAW_LINE)
+    line = F.col("value")
+    inside_list = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
+    inside_object = F.from_json(F.concat(F.lit('{"line":'), line, F.lit("}")), "line string")["line"]
+    alone = line.rlike(r"^[ \t]*\{") & (F.size(inside_list) == 1) & inside_object.isNotNull()
+    parsed = F.from_json(line, apart, {"columnNameOfCorruptRecord": RAW_LINE})
+    lines = spark.read.text(path).select("value", parsed.alias("row"), F.coalesce(alone, F.lit(False)).alias("alone"))
+    good = F.col("alone") & F.col("row").isNotNull() & F.col(f"row.{RAW_LINE}").isNull()
+    return lines.select(*(F.when(good, F.col(f"row.{c}")).alias(c) for c in schema.names), F.when(~good, F.col("value")).alias(RAW_LINE))
 
 
 def read_comments_json(spark: SparkSession, path: str) -> DataFrame:

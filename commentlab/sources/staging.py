@@ -4,16 +4,21 @@ A staged table is a Parquet folder written by one Spark job.  The job's
 commit writes a _SUCCESS marker last, so a folder with the marker is
 complete and one without it is the remains of a stopped run.  Staging
 reads a complete folder as it is, and rebuilds anything else.
+
+Beside the data lies a list of the input files with their sizes and times.
+A copy is only reused while that list still describes the files: times alone
+don't tell, as moved and copied files often keep an old one.
 """
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlab.session import completed_at, file_state, path_exists
+from commentlab.session import completed_at, file_state, path_exists, read_small_file, write_small_file
 
 
 class PathExistsError(RuntimeError):
@@ -61,9 +66,13 @@ def is_current(spark: SparkSession, path: str, upstream: list[str] | None = None
     return True
 
 
-def _older_than_inputs(spark: SparkSession, path: str, inputs: list[str]) -> bool:
-    done = completed_at(spark, path) or 0
-    return any(changed > done for source in inputs for _, _, changed in file_state(spark, source))
+INPUT_LIST = "_input_files"
+
+
+def _listed(spark: SparkSession, inputs: list[str]) -> str | None:
+    """The input files with sizes and times, None if there are none any more."""
+    files = [file for source in inputs for file in file_state(spark, source)]
+    return json.dumps(files, indent=0) if files else None
 
 
 def stage(
@@ -76,15 +85,20 @@ def stage(
     inputs: list[str] | None = None,
 ) -> DataFrame:
     """Return the staged table at path, building and writing it first unless
-    a complete copy is already there.  A partial folder is overwritten, and
-    so is a copy older than one of its `upstream` staged tables or than a file
-    of its `inputs`.
+    a complete copy is already there.  A partial folder is overwritten, and so
+    is a copy older than one of its `upstream` staged tables, or one made from
+    other files than its `inputs` hold now: files added, removed, or replaced
+    by files of another size or time.  Once all inputs are gone, the copy stays.
 
     `build` is only called on a miss, so a hit never touches the raw input.
     The result is always a read of the staged files, which cuts the lineage
     back to the raw input.
     """
     with lock_for(path):
-        if refresh or not is_current(spark, path, upstream) or _older_than_inputs(spark, path, inputs or []):
+        listed = _listed(spark, inputs or [])  # before the build, so that a file changed during it counts as changed
+        same = listed is None or listed == read_small_file(spark, f"{path}/{INPUT_LIST}")
+        if refresh or not same or not is_current(spark, path, upstream):
             write_parquet(build(), path, overwrite=True, partition_by=partition_by)
+            if listed:
+                write_small_file(spark, f"{path}/{INPUT_LIST}", listed)
     return spark.read.parquet(path)

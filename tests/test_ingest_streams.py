@@ -21,6 +21,21 @@ def test_malformed_lines_are_set_aside(spark, scratch):
     assert all(v is None for r in rows if r["raw_line"] for k, v in r.asDict().items() if k != "raw_line")
 
 
+def test_every_damaged_line_gives_one_row(spark, scratch):
+    # Made-up lines that begin like good ones, or hold more than one object.
+    bad = [
+        '{"id": "b1"} trailing', '{"id": "b2"}{"id": "b3"}', '[{"id": "b4"}, {"id": "b5"}]', '[{"id": "b6"}]', "", "  ", '{"id": "b7"},{"id": "b8"}',
+        '{"id": "b9"}],[{"id": "c1"}', '{"id": "c2"},"line":{"id": "c3"}', '{"id": "c4"}}', '"text"', "null", "7",
+    ]
+    good = ['{"id": "a1", "body": "}{ ] [", "unknown": [1, {"x": null}]}', ' {"id": "a2"} ', "{}"]
+    path = f"{scratch}/dump.json"
+    with open(path, "w") as file:
+        file.writelines(f"{line}\n" for line in [*bad, *good])
+    rows = ingest.stage_damaged_comments(spark, path, f"{scratch}/staged")[0].collect()
+    assert sorted(r["raw_line"] for r in rows if r["raw_line"] is not None) == sorted(bad)
+    assert [r["id"] for r in rows if r["raw_line"] is None and r["id"]] == ["a1", "a2"] and len(rows) == len(bad) + len(good)
+
+
 def test_term_table_keeps_all_terms_across_snapshots(spark, scratch, monkeypatch):
     monkeypatch.setattr(streams, "SNAPSHOT_EVERY", 2)
     source, table = f"{scratch}/landing", f"{scratch}/terms"

@@ -143,6 +143,33 @@ def test_stage_rebuilds_when_an_input_file_is_newer(spark, scratch):
     assert staging.stage(spark, path, build, inputs=[raw]).count() == 5
 
 
+def test_stage_notices_files_whatever_their_time(spark, scratch):
+    raw, path, hour = f"{scratch}/raw", f"{scratch}/staged", 3600
+
+    def put(name, *lines, age):
+        with open(f"{raw}/{name}", "w") as file:
+            file.writelines(f"{line}\n" for line in lines)
+        then = os.stat(scratch).st_mtime - age * hour
+        os.utime(f"{raw}/{name}", (then, then))
+
+    def staged():
+        return sorted(r[0] for r in staging.stage(spark, path, lambda: spark.read.text(raw), inputs=[raw]).collect())
+
+    os.mkdir(raw)
+    put("1", "a", "b", age=1)
+    assert staged() == ["a", "b"]
+    put("2", "c", age=5)  # added with an old time
+    assert staged() == ["a", "b", "c"]
+    put("1", "d", "e", age=9)  # replaced by an older file of the same size
+    assert staged() == ["c", "d", "e"]
+    written = os.stat(f"{path}/_SUCCESS").st_mtime_ns
+    assert staged() == ["c", "d", "e"] and os.stat(f"{path}/_SUCCESS").st_mtime_ns == written
+    os.rename(f"{raw}/2", f"{scratch}/moved")
+    assert staged() == ["d", "e"]
+    os.rename(raw, f"{scratch}/gone")  # once all are gone, the staged copy stays
+    assert staged() == ["d", "e"]
+
+
 def test_an_upsert_that_was_stopped_is_finished_by_the_next(spark, scratch):
     """Stopped after a partition was deleted and before it was written again."""
     table, schema = f"{scratch}/t", "id string, retrieved_on long, part string"

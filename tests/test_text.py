@@ -21,7 +21,7 @@ CASES = [
     ("pick [a plum](https://fruit.example/p?q=1), please", "pick a plum , please", "pick a plum please", "pick_a a_plum", "pick_a_plum"),
     ("http://only.example/x", "", "", "", ""),
     ("/u/someone likes /r/gardens", "u/someone likes r/gardens", "u/someone likes r/gardens", "u/someone_likes likes_r/gardens", "u/someone_likes_r/gardens"),
-    ("hi! join [us](/r/topic)", "hi ! join us", "hi join us", "join_us", ""),
+    ("Menu: [soup](http://food.example/s), bread", "menu : soup , bread", "menu soup bread", "", ""),
     ("[a](x) mid [b](y)", "a](x mid b", "a](x mid b", "a](x_mid mid_b", "a](x_mid_b"),
     ("[a](x) keep (this) end", "a end", "a end", "a_end", ""),
     ("[a](http://x.org) and [b](http://y.org)", "a and b", "a and b", "a_and and_b", "a_and_b"),
