@@ -56,7 +56,7 @@ class Best:
 
     def visit(self, q: Node, c: Node, vectors: np.ndarray, ids: np.ndarray) -> None:
         bound = q.centre @ c.centre + q.radius * c.length + c.radius * q.length + q.radius * c.radius
-        if bound * (1 + 1e-9) + 1e-6 < self.scores[q.points, -1].min():
+        if bound + abs(bound) * 1e-9 + 1e-6 < self.scores[q.points, -1].min():
             return
         if c.children and (c.radius >= q.radius or not q.children):
             for child in sorted(c.children, key=lambda x: -(q.centre @ x.centre)):
@@ -75,8 +75,11 @@ class Best:
             row, worst = rows[k], self.scores[rows[k], -1]
             better = np.flatnonzero((scores[k] >= worst) & (scores[k] > -np.inf))
             all_scores, all_ids = np.r_[self.scores[row], scores[k, better]], np.r_[self.found[row], ids[better]]
-            order = np.lexsort((all_ids, -all_scores))[: self.k]
-            self.scores[row], self.found[row] = all_scores[order], all_ids[order]
+            order = np.lexsort((all_ids, -all_scores))
+            once = np.sort(np.unique(all_ids[order], return_index=True)[1])  # a repeated id counts once
+            order = order[once][: self.k]
+            self.scores[row], self.found[row] = -np.inf, np.iinfo(np.int64).max
+            self.scores[row, : len(order)], self.found[row, : len(order)] = all_scores[order], all_ids[order]
 
 
 def _matrix(lists: pa.Array, size: int) -> np.ndarray:
@@ -95,6 +98,7 @@ def highest_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataF
     and `score`: the k candidates with the highest inner product, without the
     query's own id; of equal scores the smaller id is first.
 
+    An id that occurs in several rows counts once, with its highest score.
     Rows with a null id or vector, or with a null or non-finite component, take
     no part.  Integer scores are exact up to 2**53.  Queries are read to the
     driver in blocks; each is compared with all candidates.
@@ -128,6 +132,7 @@ def highest_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataF
         found = one if found is None else found.union(one)
     if found is None:
         found = queries.sparkSession.createDataFrame([], schema)
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

@@ -42,3 +42,12 @@ def test_highest_products_equal_a_full_comparison(spark, monkeypatch):
         want += [(q, n + 1, int(k), scores[k]) for n, k in enumerate(order)]
     assert sorted(map(tuple, found)) == want
     assert vector_search.highest_products(table.limit(0), table, 5).count() == 0
+
+
+def test_equal_negative_products_and_repeated_rows(spark, monkeypatch):
+    """Ties go to the smaller id, also between trees whose products are far below zero."""
+    monkeypatch.setattr(vector_search, "TREE_POINTS", 100)
+    rows = [(k, [-10_000.0]) for k in [*range(1000, 3000), 7, 7, 7, 9]]
+    table = spark.createDataFrame([*rows, (9, [-9_999.0])], "id long, vector array<double>").coalesce(1)
+    found = vector_search.highest_products(spark.createDataFrame([(0, [1.0])], "id long, vector array<double>"), table, 4).collect()
+    assert sorted((r["rank"], r["id"], r["score"]) for r in found) == [(1, 9, -9_999), (2, 7, -10_000), (3, 1000, -10_000), (4, 1001, -10_000)]
