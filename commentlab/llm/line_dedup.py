@@ -24,6 +24,12 @@ MIN_CHARS = 10
 MIN_NEAR_CHARS = 20
 #: Characters whose counts are compared; one edit changes two counts by one at most.
 LETTERS = "etan"
+#: Tables of up to so many numbers, about 64 MB, are sent to every task; beyond that, the texts are shuffled to them.
+MOST_SENT = 1 << 22
+
+
+def sent_if_small(df: DataFrame, numbers: int) -> DataFrame:
+    return F.broadcast(df) if numbers <= MOST_SENT else df
 
 
 def segment(length: Column, edits: int, k: int) -> tuple[Column, Column]:
@@ -68,7 +74,8 @@ def near_pairs(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     path = fresh_path(spark, "line-pairs")  # a table, so that its size is known to the joins below
     pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
-    texts = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
+    wanted = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")), 2 * pairs.count())
+    texts = lines.join(wanted, "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
     text = lambda name: texts.select(F.col("line_hash").alias(name), F.col("line").alias(f"line_{name}"))
     whole = pairs.join(text("a"), "a").join(text("b"), "b")
     return whole.where(F.levenshtein("line_a", "line_b", edits) > 0).select("a", "b")
@@ -105,9 +112,10 @@ def drop_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     repeated = F.coalesce("late", F.lit(False)) | (F.col("at") != F.col("first"))
     marks = judged.where(repeated | F.col("links").isNotNull()).groupBy("id", "text_hash").agg(
         F.collect_set(F.when(repeated, F.col("place"))).alias("gone"), F.collect_set(F.struct("place", F.coalesce("links", F.lit(0)).alias("links"))).alias("linked"),
-    )
+    ).checkpoint()
+    marked = marks.agg(F.sum(4 + F.size("gone") + 2 * F.size("linked"))).first()[0] or 0
     row = F.struct(*(f"`{c}`" for c in docs.columns))
-    found = docs.select(*key, row.alias("row")).join(marks.withColumn("known", F.lit(True)), ["id", "text_hash"], "left")
+    found = docs.select(*key, row.alias("row")).join(sent_if_small(marks, marked), ["id", "text_hash"], "left")
     lines = F.split(F.col(f"row.`{text}`"), "\n")
     kept = F.array_join(F.filter(lines, lambda line, k: ~F.array_contains("gone", k)), "\n")
     return found.select(
