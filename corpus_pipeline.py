@@ -29,9 +29,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
+    """Of near-duplicate documents, keep the one with the smallest id; of rows
+    with the same id and text, or without an id and with the same text, keep one."""
     classes = near_duplicates.duplicate_classes(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
+    again = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("again"))
+    marked = kept.join(again, "doc_id", "left")
+    once = F.col("doc_id").isNotNull() & F.col("again").isNull()
+    return marked.where(once).union(marked.where(~once).dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
