@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from commentlab.session import fresh_path
 
-EDITS = 1
+#: From so many characters on, a line repeats another within so many edits;
+#: the longer of the two counts.  Shorter lines are removed for exact repeats only.
+EDITS = ((20, 1), (80, 2))
 #: Shorter lines are left alone: they say too little to count as repeats.
 MIN_CHARS = 10
-#: Shorter lines are removed for exact repeats only.
-MIN_NEAR_CHARS = 20
 #: Characters whose counts are compared; one edit changes two counts by one at most.
 LETTERS = "etan"
 #: Tables of up to so many numbers, about 64 MB, are sent to every task; beyond that, the texts are shuffled to them.
@@ -57,9 +57,10 @@ def partner_segments(line: Column, edits: int) -> Iterator[Column]:
                 yield F.xxhash64(F.lit(k), length, F.substring(line, start + 1 + shift, size))
 
 
-def near_pairs(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+def near_pairs(lines: DataFrame, edits: int, least: int = 0) -> DataFrame:
     """`lines` has `line_hash` and `line`, repeats allowed.  Returns the pairs of
-    hashes `a` and `b` of lines that are 1 to `edits` edits apart, each once.
+    hashes `a` and `b` of lines that are 1 to `edits` edits apart, each once; the
+    longer one has `least` characters or more.
 
     Only hashes travel to find the candidates; the texts of these follow."""
     keys = [(own, key) for own, found in ((True, own_segments), (False, partner_segments)) for key in found(F.col("line"), edits)]
@@ -78,18 +79,20 @@ def near_pairs(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     texts = lines.join(wanted, "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
     text = lambda name: texts.select(F.col("line_hash").alias(name), F.col("line").alias(f"line_{name}"))
     whole = pairs.join(text("a"), "a").join(text("b"), "b")
-    return whole.where(F.levenshtein("line_a", "line_b", edits) > 0).select("a", "b")
+    long_enough = F.greatest(F.length("line_a"), F.length("line_b")) >= least
+    return whole.where(long_enough & (F.levenshtein("line_a", "line_b", edits) > 0)).select("a", "b")
 
 
-def drop_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", edits: tuple[tuple[int, int], ...] = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every row of `docs` with the repeated lines taken out of its text, and
     with `n_lines`, `n_removed` and `n_links`: the number of links between its
-    lines and different lines within `edits` edits.
+    lines and different lines within the edits that their length allows.
 
     Lines are in order of document id, then of place.  A line is removed if an
-    earlier one equals it or lies within `edits` edits.  Lines under `min_chars`
-    characters are kept, those under `min_near_chars` are removed for exact
-    repeats only.  Rows with the same id and text count as one document, rows
+    earlier one equals it or lies within those edits.  `edits` has pairs of a
+    number of characters, rising, and the edits allowed from there on.  Lines
+    under `min_chars` characters are kept, those under the first number are
+    removed for exact repeats only.  Rows with the same id and text count as one document, rows
     without an id come last.  A null text stays null.  Columns of `docs` with
     the three names are replaced.
     """
@@ -102,8 +105,12 @@ def drop_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     places = hashed.select("id", "text_hash", "line_hash", "place", order.alias("at"))
     first = places.groupBy("line_hash").agg(F.min("at").alias("first"))
 
-    long = hashed.where(F.length("line") >= min_near_chars)
-    near = near_pairs(long.select("line_hash", "line"), edits).checkpoint()
+    lines, length, near = hashed.select("line_hash", "line"), F.length("line"), None
+    for (least, allowed), (beyond, _) in zip(edits, [*edits[1:], (1 << 31, 0)], strict=True):
+        shortest = max(least - allowed, edits[0][0])
+        found = near_pairs(lines.where((length >= shortest) & (length < beyond)), allowed, least)
+        near = found if near is None else near.union(found)
+    near = near.checkpoint()
     both = near.union(near.select("b", "a")).toDF("line_hash", "other")
     ends = both.join(first, "line_hash").join(first.toDF("other", "other_first"), "other")
     linked = ends.groupBy("line_hash").agg(F.count("*").alias("links"), F.max(F.col("other_first") < F.col("first")).alias("late"))

@@ -26,15 +26,16 @@ def edited(rng, line, times):
     return "".join(line)
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("edits", [((20, 1),), ((20, 2),), ((20, 1), (31, 2))])
 def test_lines_equal_those_of_all_pairs(spark, edits):
-    rng = random.Random(edits)
+    rng = random.Random(len(edits) + edits[0][1])
     lines = ["".join(rng.choices("abcdeé. ", k=rng.choice([5, 12, 21, 30, 31, 50]))) for _ in range(25)]
     lines += [edited(rng, rng.choice(lines[:25]), rng.randrange(1, 4)) for _ in range(70)] + ["", "short"]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 6))) for _ in range(60)]
     rows = [*zip(rng.sample(range(900), 60), texts, strict=True), (1000, None), (1001, ""), (1002, "\n\n"), (1003, "\n".join([lines[0]] * 300))]
     seen, want = [], {}
-    near = {(a, b): distance(a, b) <= edits for a, b in itertools.product(set(lines), repeat=2) if min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= edits}
+    allowed = lambda a, b: max([n for least, n in edits if max(len(a), len(b)) >= least], default=0)
+    near = {(a, b): distance(a, b) <= allowed(a, b) for a, b in itertools.product(set(lines), repeat=2) if min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) <= 2}
     for doc_id, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
