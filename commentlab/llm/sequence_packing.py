@@ -19,12 +19,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from commentlab.llm.words import CHUNK_BLOCK_BYTES, ChunkTable, blocks, repeated, spaced_chunks
 
@@ -39,6 +36,10 @@ def _id_table(path: str) -> ChunkTable:
     """Encodes chunks of text.  Normalizing, splitting and merging follow the
     tokenizer's file; chunks with a special token, or with the mark that joins
     them here, go through the whole tokenizer."""
+    import regex  # the libraries are loaded in the tasks only
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
+
     tokenizer, mark = Tokenizer.from_file(path), "\0"
     steps = json.loads(tokenizer.to_str())
     words = regex.compile(steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])

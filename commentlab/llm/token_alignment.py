@@ -14,17 +14,18 @@ from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, compress, pairwise
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tiktoken import Encoding
 
 from commentlab.llm.words import CHUNK_BLOCK_BYTES, ChunkTable, blocks, spaced_chunks
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -69,6 +70,9 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
 @lru_cache(maxsize=2)
 def chunk_table(folder: str | None) -> ChunkTable:
     """Aligns chunks of text; None for one that the tokens don't spell."""
+    from sentencepiece import SentencePieceProcessor  # the libraries are loaded in the tasks only
+    from tiktoken import Encoding
+
     folder = folder or os.environ["TOKENIZER_DIR"]
     with open(f"{folder}/{RANK_FILE}", "rb") as file:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
