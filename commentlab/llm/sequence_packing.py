@@ -47,10 +47,12 @@ def _id_table(path: str) -> ChunkTable:
     spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def word_ids(word: str) -> list[int]:
-        return [token.id for token in tokenizer.model.tokenize(spelled(word)[0][0])]
+        plain = word.isascii() and word.isprintable()  # such bytes are written as themselves
+        return [token.id for token in tokenizer.model.tokenize(word if plain else spelled(word)[0][0])]
 
     def encode(chunks: list[str]) -> list[bytes]:
-        special = {k: tokenizer.encode(chunk, add_special_tokens=False).ids for k, chunk in enumerate(chunks) if apart.search(chunk)}
+        any_special = len(apart.findall(mark.join(chunks))) >= len(chunks)  # more than the marks between them
+        special = {k: tokenizer.encode(chunk, add_special_tokens=False).ids for k, chunk in enumerate(chunks) if apart.search(chunk)} if any_special else {}
         normal = tokenizer.normalizer.normalize_str(mark.join(["" if k in special else chunk for k, chunk in enumerate(chunks)])).split(mark)
         found = [special.get(k) or [n for word in words.findall(chunk) for n in word_ids(word)] for k, chunk in enumerate(normal)]
         return [array("I", ids).tobytes() for ids in found]
