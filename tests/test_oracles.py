@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from commentlab.plans import corpus, model_reports, table_reports, text_reports, thread_reports
+from commentlab.plans import author_reports, corpus, model_reports, table_reports, text_reports, thread_reports
 
 from .oracle import assert_same
 
@@ -45,6 +45,7 @@ CASES = [
     (table_reports.sink_parquet, table_reports.ALL_COMMENTS_SQL),
     (table_reports.comment_thread_context, table_reports.THREAD_CONTEXT_SQL),
     (thread_reports.reply_trees, thread_reports.REPLY_TREES_SQL),
+    (author_reports.author_sessions, author_reports.AUTHOR_SESSIONS_SQL),
     (corpus.stage_labelled_corpus, corpus.LABELLED_CORPUS_SQL),
     (corpus.vocabulary_fit, corpus.CORPUS_VOCABULARY_SQL),
     (corpus.vectorize_binary, corpus.CORPUS_FEATURES_SQL),
