@@ -31,7 +31,7 @@ FEATURE_COLUMNS = ["input_id", "id", "retrieved_on", "stance", "poslabel", "negl
 
 
 #: Raise it when staged tables or models of earlier versions can't be used any more.
-STAGED_FORMAT = 2
+STAGED_FORMAT = 3
 
 
 def run_folder(spark: SparkSession, root: str, *parts: str) -> str:

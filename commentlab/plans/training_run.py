@@ -9,8 +9,8 @@ Steps, each staged so that a rerun after a stop reuses what was complete:
 3. feature table: valid labels, both targets, half, fold, features,
 4. per target: five-fold cross-validation for every grid value, the
    choice of the penalty, a refit on the training half, the held-out AUC,
-5. the two saved models, then the run summary, whose completion marker
-   marks the whole run as complete.
+5. the two saved models, and how many rows they flag at each threshold,
+6. the run summary, whose completion marker marks the whole run as complete.
 
 Only metrics, coefficients and the bounded vocabulary reach the driver.
 The fits themselves are Spark ML jobs over the persisted feature table.
@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from commentlab.operators import evaluation, models
+from commentlab.operators import evaluation, models, thresholds
 from commentlab.operators.splits import NUM_FOLDS
 from commentlab.plans import corpus as corpus_plan
 from commentlab.session import is_complete
@@ -70,6 +71,7 @@ class TargetResult:
     train_rows: int
     test_rows: int
     folds: list[tuple[float, int, int, float | None]] = field(default_factory=list)
+    fold_models: dict[int, LogisticRegressionModel] = field(default_factory=dict)
 
 
 def _mean(values: list[float | None]) -> float | None:
@@ -109,9 +111,10 @@ def _counts(stats, label: str, keep) -> tuple[int, int]:
     return positives, sum(v["rows"] for v in chosen) - positives
 
 
-def cross_validate(train: DataFrame, label: str, reg_grid=REG_GRID, folds: int = NUM_FOLDS, parallelism: int = NUM_FOLDS, stats=None):
+def cross_validate(train: DataFrame, label: str, reg_grid=REG_GRID, folds: int = NUM_FOLDS, parallelism: int = NUM_FOLDS, stats=None, fitted_models: dict | None = None):
     """Per grid value and fold: fit on the other folds, AUC on this one.
-    Returns [(reg_param, fold, rows, auc)]."""
+    Returns [(reg_param, fold, rows, auc)].  `fitted_models`, if given, receives
+    the models by (reg_param, fold)."""
     stats = stats if stats is not None else fold_counts(train)
 
     def one(task):
@@ -119,6 +122,8 @@ def cross_validate(train: DataFrame, label: str, reg_grid=REG_GRID, folds: int =
         fit_counts = _counts(stats, label, lambda key: key[0] == "train" and key[1] != k)
         held_counts = _counts(stats, label, lambda key: key[0] == "train" and key[1] == k)
         fitted = fit_target(train.where(F.col("fold") != k), label, reg, counts=fit_counts)
+        if fitted_models is not None:
+            fitted_models[reg, k] = fitted
         auc = auc_of(fitted, train.where(F.col("fold") == k), label, counts=held_counts)
         return reg, k, int(sum(held_counts)), auc
 
@@ -138,7 +143,8 @@ def train_target(table: DataFrame, target: str, label: str, reg_grid=REG_GRID, s
     stats = stats if stats is not None else fold_counts(table)
     train = table.where(F.col("half") == "train")
     test = table.where(F.col("half") == "test")
-    fold_results = cross_validate(train, label, reg_grid, stats=stats)
+    fitted_models = {}
+    fold_results = cross_validate(train, label, reg_grid, stats=stats, fitted_models=fitted_models)
     best, means = choose_reg_param(fold_results, reg_grid)
     train_counts = _counts(stats, label, lambda key: key[0] == "train")
     test_counts = _counts(stats, label, lambda key: key[0] == "test")
@@ -153,6 +159,7 @@ def train_target(table: DataFrame, target: str, label: str, reg_grid=REG_GRID, s
         train_rows=sum(train_counts),
         test_rows=sum(test_counts),
         folds=fold_results,
+        fold_models={k: m for (reg, k), m in fitted_models.items() if reg == best},
     )
 
 
@@ -177,6 +184,20 @@ def train_all(table: DataFrame, reg_grid=REG_GRID) -> dict[str, TargetResult]:
         cached.unpersist()
 
 
+def flag_counts(table: DataFrame, results: dict[str, TargetResult]) -> DataFrame:
+    """The rows of the feature table by target, half, class and the highest
+    threshold that flags them.  Training rows are scored by the model fitted
+    without their fold, held-out rows by the final model."""
+    slim = table.select("half", "fold", "poslabel", "neglabel", "features")
+    parts = []
+    for target, result in results.items():
+        held_out = [(F.col("half") == "test", result.model)]
+        for chosen, model in held_out + [((F.col("half") == "train") & (F.col("fold") == k), m) for k, m in result.fold_models.items()]:
+            scored = models.score_features(model, slim.where(chosen), "__score")
+            parts.append(scored.select(F.lit(target).alias("target"), "half", F.col(result.label).alias("label"), thresholds.highest_flag("__score").alias("flagged_to")))
+    return reduce(DataFrame.union, parts).groupBy("target", "half", "label", "flagged_to").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def model_path(spark: SparkSession, root: str, target: str) -> str:
     return corpus_plan.run_folder(spark, root, "models", target)
 
@@ -190,18 +211,19 @@ def run_training(spark: SparkSession, root: str, refresh: bool = False, reg_grid
     a stopped run."""
     summary_path = corpus_plan.run_folder(spark, root, "training_summary")
     folds_path = corpus_plan.run_folder(spark, root, "cv_folds")
+    flags_path = corpus_plan.run_folder(spark, root, "flag_counts")
     with staging.lock_for(summary_path):
-        return _run_training(spark, root, summary_path, folds_path, refresh, reg_grid)
+        return _run_training(spark, root, summary_path, folds_path, flags_path, refresh, reg_grid)
 
 
-def _run_training(spark: SparkSession, root: str, summary_path: str, folds_path: str, refresh: bool, reg_grid) -> DataFrame:
+def _run_training(spark: SparkSession, root: str, summary_path: str, folds_path: str, flags_path: str, refresh: bool, reg_grid) -> DataFrame:
     upstream = [corpus_plan.run_folder(spark, root, name) for name in ("labelled_corpus", "vocabulary", "feature_table")]
     if refresh:
         # Rebuilding the corpus makes every later stage older than its input,
         # so each of them is rebuilt once below.
         corpus_plan.corpus_for(spark, root, refresh=True)
     table = corpus_plan.feature_table_for(spark, root)
-    reusable = not refresh and is_complete(spark, folds_path) and staging.is_current(spark, summary_path, upstream)
+    reusable = not refresh and is_complete(spark, folds_path) and is_complete(spark, flags_path) and staging.is_current(spark, summary_path, upstream)
     if reusable and {r[0] for r in spark.read.parquet(folds_path).select("reg_param").distinct().collect()} == set(map(float, reg_grid)):
         return spark.read.parquet(summary_path)
     vectorizer = corpus_plan.vectorizer_for(spark, root)
@@ -210,6 +232,7 @@ def _run_training(spark: SparkSession, root: str, summary_path: str, folds_path:
         models.save_pipeline(models.stance_pipeline(vectorizer, result.model), model_path(spark, root, target))
     fold_rows = [(t, float(reg), int(k), int(n), a) for t, r in results.items() for reg, k, n, a in r.folds]
     staging.write_parquet(spark.createDataFrame(fold_rows, FOLD_SCHEMA).coalesce(1), folds_path, overwrite=True)
+    staging.write_parquet(flag_counts(table, results).coalesce(1), flags_path, overwrite=True)
     vocab_size = len(vectorizer.vocabulary)
     summary = [
         (t, r.train_rows, r.test_rows, vocab_size, float(r.reg_param), r.cv_auc, r.test_auc)
