@@ -228,11 +228,13 @@ def _run_training(spark: SparkSession, root: str, summary_path: str, folds_path:
         return spark.read.parquet(summary_path)
     vectorizer = corpus_plan.vectorizer_for(spark, root)
     results = train_all(table, reg_grid)
-    for target, result in results.items():
-        models.save_pipeline(models.stance_pipeline(vectorizer, result.model), model_path(spark, root, target))
     fold_rows = [(t, float(reg), int(k), int(n), a) for t, r in results.items() for reg, k, n, a in r.folds]
-    staging.write_parquet(spark.createDataFrame(fold_rows, FOLD_SCHEMA).coalesce(1), folds_path, overwrite=True)
-    staging.write_parquet(flag_counts(table, results).coalesce(1), flags_path, overwrite=True)
+    with ThreadPoolExecutor() as pool:  # small writes that don't depend on each other
+        writes = [pool.submit(lambda: staging.write_parquet(flag_counts(table, results).coalesce(1), flags_path, overwrite=True))]
+        writes += [pool.submit(models.save_pipeline, models.stance_pipeline(vectorizer, r.model), model_path(spark, root, t)) for t, r in results.items()]
+        writes += [pool.submit(staging.write_parquet, spark.createDataFrame(fold_rows, FOLD_SCHEMA).coalesce(1), folds_path, True)]
+        for write in writes:
+            write.result()
     vocab_size = len(vectorizer.vocabulary)
     summary = [
         (t, r.train_rows, r.test_rows, vocab_size, float(r.reg_param), r.cv_auc, r.test_auc)
