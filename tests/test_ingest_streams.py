@@ -46,3 +46,12 @@ def test_term_table_keeps_all_terms_across_snapshots(spark, scratch, monkeypatch
     got = {r["term"]: r["doc_count"] for r in streams.read_term_table(spark, table).collect()}
     assert {t: got.get(t) for t in ("apple", "pear", "plum", "fig")} == {"apple": 2, "pear": 2, "plum": 1, "fig": 1}
     assert spark.read.parquet(table).where("batch_id = 4 and term = 'apple'").count() == 1
+
+
+def test_current_term_counts_are_hashed_not_sorted(spark, scratch):
+    table = f"{scratch}/terms"
+    for batch, rows in enumerate([[("apple", 1, 2), ("pear", 1, 1)], [("apple", 3, 5)]]):
+        spark.createDataFrame(rows, "term string, doc_count long, total_count long").write.parquet(f"{table}/batch_id={batch}")
+    counts = streams.read_term_table(spark, table)
+    assert {tuple(r) for r in counts.collect()} == {("apple", 3, 5), ("pear", 1, 1)}
+    assert "SortAggregate" not in counts._jdf.queryExecution().executedPlan().toString()
