@@ -68,7 +68,8 @@ def upsert_latest(
 ) -> None:
     """Merge batch into the table at path: new keys are inserted, a stored
     row is replaced only by a copy with a greater `order`.  `partition` must
-    be the expression the table was created with.
+    be the expression the table was created with.  Partitions for which the
+    batch holds only rows that are stored already are left alone.
 
     The merged partitions are first written beside the table, then published.
     If the job stops in between, the next upsert publishes the complete merged
@@ -84,16 +85,25 @@ def upsert_latest(
     staged = spark.read.parquet(batch_path)
     if is_complete(spark, path):
         touched = [r[0] for r in staged.select(PART).distinct().collect()]
-        stored = stored_partitions(spark, path, touched)
-        staged = latest_copy(stored.select(*columns, PART).unionByName(staged.select(*columns, PART)), key, order)
-        write_parquet(staged, merged_path, overwrite=True)
-        _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
-        delete_path(spark, merged_path)
+        changed = _changed_partitions(stored_partitions(spark, path, touched), staged, key, columns)
+        if changed:
+            both = stored_partitions(spark, path, changed).select(*columns, PART).unionByName(staged.where(F.col(PART).isin(changed)).select(*columns, PART))
+            write_parquet(latest_copy(both, key, order), merged_path, overwrite=True)
+            _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
+            delete_path(spark, merged_path)
     else:
         _write_parts(staged, path, dynamic=False)
     delete_path(spark, batch_path)
 
 
+def _changed_partitions(stored: DataFrame, batch: DataFrame, key: str, columns: list[str]) -> list[str]:
+    """The partitions of `batch` with a row that `stored` doesn't hold as it is."""
+    content = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in columns])
+    known = stored.select(key, content.alias("__stored"))
+    new = batch.select(key, PART, content.alias("__new")).join(known, key, "left").where(~F.col("__new").eqNullSafe(F.col("__stored")))
+    return [r[0] for r in new.select(PART).distinct().collect()]
+
+
 def stored_partitions(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
     """The named partitions of the table; no file of another one is read."""
     table = spark.read.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commentlab.operators import latest_table, recrawls
 from commentlab.plans import corpus
-from commentlab.session import delete_path, is_complete
+from commentlab.session import delete_path, file_state, is_complete
 from commentlab.sources import raw, staging
 
 
@@ -194,3 +194,15 @@ def test_csv_with_doubled_quotes_and_line_breaks(spark, scratch):
         file.write('input_id,label_one,label_two,label_main\nx1,"say ""hi"", you","two\nlines",1\nx2,,0,-1\n')
     found = raw.read_labels_csv(spark, f"{scratch}/labels.csv").collect()
     assert [tuple(r) for r in found] == [("x1", 'say "hi", you', "two\nlines", "1"), ("x2", None, "0", "-1")]
+
+
+def test_a_repeated_batch_rewrites_nothing(spark, scratch):
+    schema = "id string, retrieved_on long, body string"
+    table = f"{scratch}/table"
+    latest_table.create_latest_table(spark.createDataFrame([("a", 1, "x"), ("b", 1, None)], schema), table)
+    batch = spark.createDataFrame([("a", 2, None), ("c", 1, "z")], schema)
+    latest_table.upsert_latest(spark, table, batch)
+    files = file_state(spark, table)
+    latest_table.upsert_latest(spark, table, batch)
+    assert file_state(spark, table) == files
+    assert {tuple(r) for r in latest_table.read_latest_table(spark, table).collect()} == {("a", 2, None), ("b", 1, None), ("c", 1, "z")}
