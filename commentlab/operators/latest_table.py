@@ -38,11 +38,15 @@ def key_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("string")
 
 
-def _write_parts(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.repartition(PART).write.partitionBy(PART).mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def _write_parts(df: DataFrame, path: str) -> None:
+    df.repartition(PART).write.partitionBy(PART).mode("overwrite").parquet(path)
+
+
+def _publish(spark: SparkSession, merged_path: str, path: str) -> None:
+    """Replace the partitions that the merged copy holds.  Its files have each
+    partition's rows together, so they are not shuffled."""
+    writer = spark.read.parquet(merged_path).write.partitionBy(PART).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def create_latest_table(
@@ -54,7 +58,7 @@ def create_latest_table(
         raise FileExistsError(path)
     part = partition if partition is not None else key_range(key)
     latest = latest_copy(df, key, order).withColumn(PART, part)
-    _write_parts(latest, path, dynamic=False)
+    _write_parts(latest, path)
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +83,7 @@ def upsert_latest(
     columns = [c for c in batch.columns if c != PART]
     batch_path, merged_path = fresh_path(spark, "upsert-batch"), f"{path.rstrip('/')}-merged"
     if is_complete(spark, merged_path):
-        _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
+        _publish(spark, merged_path, path)
     latest = latest_copy(batch.select(*columns), key, order).withColumn(PART, part)
     write_parquet(latest, batch_path)
     staged = spark.read.parquet(batch_path)
@@ -88,11 +92,11 @@ def upsert_latest(
         changed = _changed_partitions(stored_partitions(spark, path, touched), staged, key, columns)
         if changed:
             both = stored_partitions(spark, path, changed).select(*columns, PART).unionByName(staged.where(F.col(PART).isin(changed)).select(*columns, PART))
-            write_parquet(latest_copy(both, key, order), merged_path, overwrite=True)
-            _write_parts(spark.read.parquet(merged_path), path, dynamic=True)
+            write_parquet(latest_copy(both.repartition(PART), key, order, PART), merged_path, overwrite=True)
+            _publish(spark, merged_path, path)
             delete_path(spark, merged_path)
     else:
-        _write_parts(staged, path, dynamic=False)
+        _write_parts(staged, path)
     delete_path(spark, batch_path)
 
 

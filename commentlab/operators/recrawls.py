@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_copy(df: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:
+def latest_copy(df: DataFrame, key: str = "id", order: str = "retrieved_on", part: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest `order`.
 
     The winner is the maximum of struct(order, row), an aggregate that
     combines map-side: a key with millions of copies is reduced in each map
     task before the shuffle, and no key's rows are ever gathered in one task.
+    `part` may name a column that depends on the key alone; rows that are
+    partitioned by it already aren't shuffled again.
     """
-    others = [c for c in df.columns if c not in (key, order)]
+    keys = [key] if part is None else [part, key]
+    others = [c for c in df.columns if c not in (*keys, order)]
     packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in others])
-    best = df.groupBy(key).agg(F.max(packed).alias("__best"))
-    return best.select(*[F.col(key) if c == key else F.col(f"__best.{c}").alias(c) for c in df.columns])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
 
 
 def repeat_report(df: DataFrame, key: str = "id", order: str = "retrieved_on", text: str = "body") -> DataFrame:

@@ -206,3 +206,10 @@ def test_a_repeated_batch_rewrites_nothing(spark, scratch):
     latest_table.upsert_latest(spark, table, batch)
     assert file_state(spark, table) == files
     assert {tuple(r) for r in latest_table.read_latest_table(spark, table).collect()} == {("a", 2, None), ("b", 1, None), ("c", 1, "z")}
+
+
+def test_rows_of_a_partition_are_merged_without_another_shuffle(spark):
+    rows = spark.createDataFrame([("p1", "a", 1, "x"), ("p1", "a", 3, "y"), ("p1", "b", 1, None), ("p2", "c", 2, "z"), ("p2", "c", 2, "z"), (None, None, 1, "n")], "part string, id string, retrieved_on long, body string")
+    merged = recrawls.latest_copy(rows.repartition("part"), part="part")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, merged.collect())) == sorted(map(str, recrawls.latest_copy(rows).collect()))
