@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.session import delete_path, is_complete
-from commentlab.sources.staging import write_parquet
+from commentlab.session import delete_path, fresh_path, is_complete
+from commentlab.sources.staging import sink_parquet, write_parquet
 
 WITHDRAWN = "withdrawn"
 
@@ -46,14 +46,18 @@ def put_rows(spark: SparkSession, path: str, rows: DataFrame, key: str, order: s
     stored = spark.read.parquet(path).select(*rows.columns)
     elsewhere = stored.select(key, day).join(rows.select(key, F.col(day).alias("__new"), F.col(order)), key).where(F.col(day) != F.col("__new"))
     empty = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in (key, order, day, WITHDRAWN) else F.lit(True).alias(f.name) if f.name == WITHDRAWN else F.col(f.name) for f in rows.schema]
-    changes = rows.unionByName(elsewhere.select(*empty)).checkpoint()
+    # A written table: a checkpoint would compute the rows, with their scores, twice.
+    changes_path = fresh_path(spark, "changed-rows")
+    changes = sink_parquet(rows.unionByName(elsewhere.select(*empty)), changes_path)
     days = [r[0] for r in changes.select(day).distinct().collect()]
     if not days:
+        delete_path(spark, changes_path)
         return
     kept = stored.where(F.col(day).isin(days)).join(changes.select(key, day), [key, day], "left_anti")
     write_parquet(kept.select(*rows.columns).unionByName(changes), f"{path}-merged", overwrite=True)
     finish(spark, path, day)
     delete_path(spark, f"{path}-merged")
+    delete_path(spark, changes_path)
 
 
 def finish(spark: SparkSession, path: str, day: str) -> None:

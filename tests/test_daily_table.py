@@ -38,3 +38,21 @@ def test_a_stopped_publication_is_finished(spark, scratch):
     spark.createDataFrame([("a", 2, "d1", 5, False)], SCHEMA).write.parquet(f"{path}-merged")
     os.rename(f"{path}/day=d1", f"{scratch}/gone")
     assert put(spark, path, [("a", 2, "d1", 5, False)]) == {("a", 2, "d1", 5), ("b", 1, "d2", 2)}
+
+
+def test_changed_rows_are_computed_once(spark, scratch):
+    path = f"{scratch}/table"
+    put(spark, path, [("a", 1, "d1", 1, False), ("b", 1, "d2", 2, False)])
+    computed = spark.sparkContext.accumulator(0)
+
+    def scored(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    work_root(spark)
+    rows = spark.createDataFrame([("a", 2, "d1", 5, False), ("c", 2, "d2", 6, False)], SCHEMA)
+    changed = rows.mapInArrow(scored, rows.schema)
+    daily_table.put_rows(spark, path, changed, "id", "seen", "day")
+    assert computed.value <= 4  # once for the rows, once to look for their other days
+    assert {tuple(r) for r in daily_table.shown(spark, path).select("id", "value").collect()} == {("a", 5), ("b", 2), ("c", 6)}
