@@ -7,6 +7,8 @@ keeps one output row per input line, repeats included.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from commentlab.operators import recrawls
 from commentlab.operators import terms as terms_ops
 from commentlab.plans import duck_sql as D
 from commentlab.plans.table_reports import LATEST_COMMENTS_SQL
-from commentlab.session import fresh_path, spread
+from commentlab.session import file_state, fresh_path, spread
 from commentlab.sources import tables
 
 KEYS = ["id", "retrieved_on"]
+#: A task counts the terms of so many bytes of comments, as stored: it holds each distinct one.
+COUNTED_BYTES = 32 << 20
 
 
 def _bodies(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +185,7 @@ def vocabulary_drift(spark: SparkSession, root: str, top: int = 100, min_doc_cou
     Lines are counted per (term, half) from the per-line distinct terms, an
     aggregate that combines map-side; the window bounds and line totals are
     two scalars."""
-    bodies = spread(tables.comments(spark, root, ["created_utc", "body"]))
+    bodies = _bodies_with(spark, root, ["created_utc"])
     bounds = bodies.agg(F.min("created_utc").alias("lo"), F.max("created_utc").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], DRIFT_SCHEMA)
@@ -225,7 +229,9 @@ def community_top_terms(spark: SparkSession, root: str, top: int = 20) -> DataFr
 
 
 def _bodies_with(spark: SparkSession, root: str, extra: list[str]) -> DataFrame:
-    return spread(tables.comments(spark, root, [*extra, "body"]))
+    stored = sum(size for _, size, _ in file_state(spark, tables.table_path(root, "forum_comments")))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(stored / COUNTED_BYTES))
+    return spread(tables.comments(spark, root, [*extra, "body"]), tasks)
 
 
 DRIFT_SCHEMA = (

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from commentlab.operators import terms as TO
+from commentlab.plans import text_reports
 
 
 def bags(seed=7, n=300):
@@ -78,3 +79,11 @@ def test_sketched_top_terms_within_the_allowed_error(spark, data_root):
     for term, est in got.items():
         assert exact.get(term, 0) >= d - slack and abs(est - exact.get(term, 0)) <= slack
     assert all(t in got for t, c in exact.items() if c > d + slack)
+
+
+def test_a_task_counts_the_terms_of_a_bounded_part(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.01"
+    monkeypatch.setattr(text_reports, "COUNTED_BYTES", 50_000)
+    bodies = text_reports._bodies_with(spark, root, ["created_utc"])
+    assert bodies.rdd.getNumPartitions() >= 10
+    assert bodies.count() == spark.read.parquet(f"{root}/forum_comments.parquet").count()
