@@ -29,17 +29,24 @@ UNKNOWN = "und"
 #: Texts that a prior or a reliability counts for, besides those seen.
 PRIOR_TEXTS = 20.0
 LEAST_POSTERIOR = 0.5
+#: Bytes whose trigrams are looked up at a time; they take about 25 times the memory.
+SCORED_BYTES = 1 << 19
 
 
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of each byte trigram that starts in a text, and where each text begins."""
+def lowered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts and two spaces, and where each text begins, with the end of the last."""
     texts = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
-    data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]].astype(np.uint32) if raw is not None else np.empty(0, np.uint32)
-    data = np.r_[data, np.uint32(32), np.uint32(32)]
+    data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.empty(0, np.uint8)
+    return np.r_[data, np.uint8(32), np.uint8(32)], offsets - offsets[0]
+
+
+def trigrams(data: np.ndarray) -> np.ndarray:
+    """The bin of each byte trigram."""
+    data = data.astype(np.uint32)
     codes = data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]
-    return codes * np.uint32(2654435761) >> np.uint32(16), offsets - offsets[0]
+    return codes * np.uint32(2654435761) >> np.uint32(16)
 
 
 def trigram_models(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
@@ -53,7 +60,8 @@ def trigram_models(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for block in blocks(batch, "text"):
-                bins, offsets = trigrams(block.column(0))
+                data, offsets = lowered(block.column(0))
+                bins = trigrams(data)
                 for language, begin, end in zip(block.column(1).to_pylist(), offsets[:-1], offsets[1:], strict=True):
                     counts[language] = counts.get(language, 0) + np.bincount(bins[begin:end], minlength=BINS)
         if counts:
@@ -75,18 +83,23 @@ def trigram_models(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list
 
 def _with_text_scores(docs: DataFrame, text: str, models: np.ndarray) -> DataFrame:
     """Add `scores`: per language, a third of the text's log likelihood, as each
-    byte is in three trigrams."""
+    byte is in three trigrams.  The text is the field `text` of the column `row`."""
     shipped = docs.sparkSession.sparkContext.broadcast(models.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, text):
-                bins, offsets = trigrams(block.column(block.schema.get_field_index(text)))
+            texts = batch.column(batch.schema.get_field_index("row")).field(text)
+            for block in blocks(pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "__text"]), "__text"):
+                data, offsets = lowered(block.column(block.num_columns - 1))
+                block = block.select(batch.schema.names)
                 scores = np.zeros((block.num_rows, len(shipped.value)))
                 filled = np.flatnonzero(np.diff(offsets))
-                for k, model in enumerate(shipped.value):
-                    if len(filled):
-                        scores[filled, k] = np.add.reduceat(model[bins], offsets[filled], dtype=np.float64) / 3
+                for some in np.split(filled, np.flatnonzero(np.diff(offsets[filled] // SCORED_BYTES)) + 1):
+                    if len(some):
+                        begin = offsets[some[0]]
+                        bins = trigrams(data[begin : offsets[some[-1] + 1] + 2])
+                        for k, model in enumerate(shipped.value):
+                            scores[some, k] = np.add.reduceat(model[bins], offsets[some] - begin, dtype=np.float64) / 3
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(block.num_rows + 1, dtype=np.int32) * scores.shape[1]), pa.array(scores.ravel()))
                 yield pa.RecordBatch.from_arrays([*block.columns, lists], names=[*block.schema.names, "scores"])
 
@@ -117,11 +130,12 @@ def identify_languages(
     primary = F.lower(F.regexp_extract(F.coalesce(declared if declared is not None else none, F.lit("")), "^[A-Za-z]+", 0))
     declares = F.coalesce(F.array_position(F.array(*map(F.lit, languages)), F.when(primary != "", primary)) - 1, F.lit(-1)).cast("int")
     evidence = docs.select(
-        F.struct(*(f"`{c}`" for c in kept)).alias("row"), F.col(text).alias("text"), declares.alias("declares"),
+        F.struct(*(f"`{c}`" for c in kept)).alias("row"), declares.alias("declares"),
         (suffix if suffix is not None else none).alias("suffix"), (host if host is not None else none).alias("host"),
     )
-    scored = _with_text_scores(evidence, "text", models).withColumn("votes", F.when(F.length("text") > 0, _best(F.col("scores"))))
-    scored = scored.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).drop("text")
+    content = F.col(f"row.`{text}`")
+    scored = _with_text_scores(evidence, text, models).withColumn("votes", F.when(F.length(content) > 0, _best(F.col("scores"))))
+    scored = scored.withColumn("lettered", F.coalesce(content.rlike(r"\p{L}"), F.lit(False)))
 
     # Per host, suffix and declared language: how many texts speak for each language.
     votes = [F.sum(F.when(F.col("votes") == k, 1).otherwise(0)).alias(f"n{k}") for k in range(n)]

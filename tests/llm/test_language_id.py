@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from commentlab.llm import language_id
@@ -41,3 +43,19 @@ def test_rare_languages_have_models_and_copies_count_once(spark):
     assert languages == ["en", "eo", "fi", "und"]
     repeated = spark.createDataFrame(once + once[:300] + once[-2:] * 50, "text string, language string")
     assert (language_id.trigram_models(repeated, 20)[1] == models).all()
+
+
+def test_scores_do_not_depend_on_how_many_bytes_are_looked_up_at_once(spark, monkeypatch):
+    """Texts made up for the test."""
+    texts = ["la casa de la playa", "", None, "x", "la maison de la plage est blanche " * 20, "", "casa"]
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "id long, text string").coalesce(1)
+    labelled = spark.createDataFrame([("la casa de la playa es blanca", "es"), ("la maison de la plage est blanche", "fr")], "text string, language string")
+    models = language_id.trigram_models(labelled)[1]
+    scores = lambda: [(r.row.id, r.scores) for r in language_id._with_text_scores(docs.select(F.struct("id", "text").alias("row")), "text", models).collect()]
+    whole = scores()
+    data, offsets = language_id.lowered(pa.array(texts))
+    bins = language_id.trigrams(data)
+    for (k, found), begin, end in zip(whole, offsets[:-1], offsets[1:], strict=True):
+        assert np.allclose(found, models.astype(np.float32)[:, bins[begin:end]].sum(axis=1, dtype=np.float64) / 3), k
+    monkeypatch.setattr(language_id, "SCORED_BYTES", 8)
+    assert all(np.allclose(a, b) for (_, a), (_, b) in zip(whole, scores(), strict=True))
