@@ -3,7 +3,8 @@ from raw files.
 
 Each raw input is read once: a complete staged copy (with its _SUCCESS
 marker) is reused on later runs without touching the raw files, and a
-partial one is rebuilt.
+partial one is rebuilt.  Of a dump that has grown by whole files, only
+these are read.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from commentlab.sources import raw, staging
 
 def stage_raw_comments(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> DataFrame:
     """bzip2 JSON-line comments staged as Parquet."""
-    return staging.stage(spark, staged_path, lambda: raw.read_comments_json(spark, raw_path), refresh, inputs=[raw_path])
+    return staging.stage(spark, staged_path, lambda: raw.read_comments_json(spark, raw_path), refresh, inputs=[raw_path], read_added=lambda files: raw.read_comments_json(spark, files))
 
 
 def stage_damaged_comments(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> tuple[DataFrame, dict[str, int]]:
@@ -41,7 +42,7 @@ def stage_damaged_comments(spark: SparkSession, raw_path: str, staged_path: str,
 
 def stage_raw_submissions(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> DataFrame:
     """bzip2 JSON-line submissions staged as Parquet."""
-    return staging.stage(spark, staged_path, lambda: raw.read_submissions_json(spark, raw_path), refresh, inputs=[raw_path])
+    return staging.stage(spark, staged_path, lambda: raw.read_submissions_json(spark, raw_path), refresh, inputs=[raw_path], read_added=lambda files: raw.read_submissions_json(spark, files))
 
 
 def stage_raw_labels(spark: SparkSession, raw_path: str, staged_path: str, refresh: bool = False) -> DataFrame:

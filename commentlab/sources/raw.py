@@ -13,7 +13,7 @@ from commentlab.schemas import COMMENTS, LABEL_COLUMNS, SUBMISSIONS
 RAW_LINE = "raw_line"
 
 
-def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str | list[str], schema=None) -> DataFrame:
     """JSON lines with the declared schema, or with one inferred from every
     line when schema is None.  A field missing from a line is NULL; text is
     kept byte for byte.  With a declared schema, a malformed line stops the
@@ -42,11 +42,11 @@ def read_damaged_json_lines(spark: SparkSession, path: str, schema: StructType)
     return lines.select(*(F.when(good, F.col(f"row.{c}")).alias(c) for c in schema.names), F.when(~good, F.col("value")).alias(RAW_LINE))
 
 
-def read_comments_json(spark: SparkSession, path: str) -> DataFrame:
+def read_comments_json(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_json_lines(spark, path, COMMENTS)
 
 
-def read_submissions_json(spark: SparkSession, path: str) -> DataFrame:
+def read_submissions_json(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_json_lines(spark, path, SUBMISSIONS)
 
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentlab.operators import latest_table, recrawls
-from commentlab.plans import corpus
-from commentlab.session import delete_path, file_state, is_complete
+from commentlab.plans import corpus, ingest
+from commentlab.session import delete_path, file_state, is_complete, write_small_file
 from commentlab.sources import raw, staging
 
 
@@ -213,3 +213,31 @@ def test_rows_of_a_partition_are_merged_without_another_shuffle(spark):
     merged = recrawls.latest_copy(rows.repartition("part"), part="part")
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(map(str, merged.collect())) == sorted(map(str, recrawls.latest_copy(rows).collect()))
+
+
+def test_of_a_grown_dump_only_the_added_files_are_staged(spark, scratch):
+    dump, path = f"{scratch}/dump", f"{scratch}/staged"
+    os.makedirs(dump)
+
+    def put(name, *ids):
+        with open(f"{dump}/{name}", "w") as file:
+            file.writelines(f'{{"id":"{x}"}}\n' for x in ids)
+
+    def staged():
+        return sorted(r["id"] for r in ingest.stage_raw_comments(spark, dump, path).collect())
+
+    parts = lambda: {name for name in os.listdir(path) if name.startswith("part-")}
+    put("1.json", "a", "b")
+    assert staged() == ["a", "b"]
+    first = parts()
+    put("2.json", "b", "c")
+    assert staged() == ["a", "b", "b", "c"] and first < parts()
+    put("3[x].json", "d")  # Spark would take this name for a pattern
+    assert staged() == ["a", "b", "b", "c", "d"]
+    put("1.json", "e")
+    put("4.json", "f")
+    assert staged() == ["b", "c", "d", "e", "f"]
+    # A run stopped while it added rows leaves some of them and no list.
+    spark.read.parquet(path).limit(1).write.mode("append").parquet(path)
+    write_small_file(spark, f"{path}/{staging.INPUT_LIST}", staging.ADDING)
+    assert staged() == ["b", "c", "d", "e", "f"]
