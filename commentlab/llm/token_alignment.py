@@ -13,7 +13,7 @@ import os
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress, pairwise
+from itertools import chain, compress, pairwise, repeat
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -67,9 +67,10 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(model.id_to_piece(k)[3:5], 16)]) if model.is_byte(k) else model.id_to_piece(k).replace("▁", " ").encode() for k in range(model.get_piece_size())]
 
 
-@lru_cache(maxsize=2)
-def chunk_table(folder: str | None) -> ChunkTable:
-    """Aligns chunks of text; None for one that the tokens don't spell."""
+@lru_cache(maxsize=1)  # one at a time, as a table takes much memory
+def chunk_table(folder: str | None, written: bool) -> ChunkTable:
+    """Aligns chunks of text; None for one that the tokens don't spell.  The
+    groups are written out only if asked for."""
     from sentencepiece import SentencePieceProcessor  # the libraries are loaded in the tasks only
     from tiktoken import Encoding
 
@@ -79,18 +80,24 @@ def chunk_table(folder: str | None) -> ChunkTable:
     encode_a = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     model = SentencePieceProcessor(model_file=f"{folder}/{PIECE_FILE}")
     spelled_a, spelled_b = sorted(ranks, key=ranks.get), piece_bytes(model)
+    lengths_a, lengths_b = (np.array([len(x) for x in spelled]) for spelled in (spelled_a, spelled_b))
+    # Ids with the mark before them: the group's start, or a comma inside a group.
+    marked = np.array([mark + str(k) for marks, n in ((";,", len(spelled_a)), ("|,", len(spelled_b))) for mark in marks for k in range(n)], object)
 
     def align(chunks: list[str]) -> list[Aligned | None]:
         ids_a = [encode_a(chunk) for chunk in chunks]
         ids_b = model.encode([chunk[1:] for chunk in chunks], num_threads=1)  # it adds the space itself
-        spelled = [chunk.encode() for chunk in chunks]
-        right = [b"".join([spelled_a[k] for k in a]) == b"".join([spelled_b[k] for k in b]) == text for text, a, b in zip(spelled, ids_a, ids_b, strict=True)]
-        ends = np.cumsum([len(text) for text in compress(spelled, right)])
-        sides = []
-        for ids, lengths in ((ids_a, [len(x) for x in spelled_a]), (ids_b, [len(x) for x in spelled_b])):
-            flat = np.fromiter(chain.from_iterable(compress(ids, right)), np.int64)
-            end = np.cumsum(np.array(lengths)[flat])
-            sides.append((flat, end - np.array(lengths)[flat], end))
+        texts, right, sides = [chunk.encode() for chunk in chunks], np.ones(len(chunks), bool), []
+        found = [(np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64)) for ids in (ids_a, ids_b)]
+        for (flat, sizes), spelled, lengths in zip(found, (spelled_a, spelled_b), (lengths_a, lengths_b), strict=True):
+            data = b"".join(map(spelled.__getitem__, flat.tolist()))
+            stops = np.r_[0, np.cumsum(lengths[flat])][np.r_[0, np.cumsum(sizes)]].tolist()
+            right &= [data[start:stop] == text for (start, stop), text in zip(pairwise(stops), texts, strict=True)]
+        ends = np.cumsum([len(text) for text in compress(texts, right)])
+        for (flat, sizes), lengths in zip(found, (lengths_a, lengths_b), strict=True):
+            flat = flat[np.repeat(right, sizes)]
+            end = np.cumsum(lengths[flat])
+            sides.append((flat, end - lengths[flat], end))
         (a, *range_a), (b, *range_b) = sides
         group_a, group_b = coalesced(*range_a, *range_b)
         at_a, at_b = overlapping(*range_a, *range_b)
@@ -98,26 +105,26 @@ def chunk_table(folder: str | None) -> ChunkTable:
         links = (a[at_a] << 32 | b[at_b])[together].tobytes()
         last_a, last_b, last_link = (np.searchsorted(end, ends, "right") for end in (range_a[1], range_b[1], range_a[1][at_a[together]]))
         last_group = group_a[last_a - 1] + 1
-        # Ids with the mark before them: a comma inside a group, else the group's start.
-        side = lambda ids, group, start: [(start if first else ",") + str(k) for k, first in zip(ids.tolist(), (np.diff(group, prepend=-1) > 0).tolist(), strict=True)]
-        order = np.argsort(np.r_[2 * group_a, 2 * group_b + 1], kind="stable")
-        text = np.array([*side(a, group_a, ";"), *side(b, group_b, "|")], object)[order].tolist()
-        stops = [np.r_[0, x].tolist() for x in (last_a, last_b, last_group, last_a + last_b, last_link * 8)]
-        found = (
-            Aligned("".join(text[t0:t1])[1:], links[l0:l1], a1 - a0, b1 - b0, g1 - g0)
-            for (a0, a1), (b0, b1), (g0, g1), (t0, t1), (l0, l1) in zip(*map(pairwise, stops), strict=True)
-        )
-        return [next(found) if fits else None for fits in right]
+        sizes = [np.diff(last, prepend=0).tolist() for last in (last_a, last_b, last_group)]
+        if written:
+            inside_a, inside_b = (np.diff(group, prepend=-1) == 0 for group in (group_a, group_b))
+            codes = np.r_[a + len(spelled_a) * inside_a, b + len(spelled_b) * inside_b + 2 * len(spelled_a)]
+            text = marked[codes[np.argsort(np.r_[2 * group_a, 2 * group_b + 1], kind="stable")]].tolist()
+            groups = ["".join(text[start:stop])[1:] for start, stop in pairwise([0, *(last_a + last_b).tolist()])]
+        else:
+            groups = repeat("")
+        aligned = map(Aligned, groups, [links[start:stop] for start, stop in pairwise([0, *(last_link * 8).tolist()])], *sizes)
+        return [next(aligned) if fits else None for fits in right.tolist()]
 
     return ChunkTable(align, 3 << 17)
 
 
-def aligned_block(texts: pa.Array, folder: str | None) -> tuple[list[Aligned], np.ndarray, np.ndarray]:
+def aligned_block(texts: pa.Array, folder: str | None, written: bool = True) -> tuple[list[Aligned], np.ndarray, np.ndarray]:
     """The distinct chunks, and for each chunk in use its place there and its text.
     Chunks of null and empty texts, and of those that the tokens don't spell, are
     not in use."""
     chunks = spaced_chunks(texts)
-    entries, of = chunk_table(folder).of(chunks)
+    entries, of = chunk_table(folder, written).of(chunks)
     wrong = np.array([entry is None for entry in entries], bool)
     empty = np.diff(np.r_[chunks.start[chunks.first[:-1]], len(chunks.data)]) == 1
     left_out = empty | (np.bincount(chunks.row, wrong[of], len(texts)) > 0)
@@ -137,7 +144,7 @@ def link_counts(docs: DataFrame, text: str = "text", folder: str | None = None)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text", CHUNK_BLOCK_BYTES):
-                entries, of, _ = aligned_block(block.column(0), folder)
+                entries, of, _ = aligned_block(block.column(0), folder, written=False)
                 times = np.repeat(np.bincount(of, minlength=len(entries)), [len(entry.links) // 8 for entry in entries])
                 links, place = np.unique(np.frombuffer(b"".join([entry.links for entry in entries]), "i8"), return_inverse=True)
                 yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(np.bincount(place, times, len(links)).astype(np.int64))], names=["link", "n"])

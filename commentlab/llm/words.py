@@ -181,7 +181,8 @@ class ChunkTable:
         if len(self.held) + len(new) > self.most:
             self.held.clear()
             new = range(len(keys))
-        texts = [chunks.data[chunks.start[at[k]] : chunks.end[at[k]]].tobytes().decode(errors="replace") for k in new]
+        places, data = at[new], chunks.data.tobytes()
+        texts = [data[start:end].decode(errors="replace") for start, end in zip(chunks.start[places].tolist(), chunks.end[places].tolist(), strict=True)]
         if new:
             self.held.update(zip((keys[k] for k in new), self.encode(texts), strict=True))
         return [self.held[key] for key in keys], of

@@ -98,3 +98,13 @@ def test_other_columns_and_empty_tables(spark):
     row = token_alignment.align_tokens(docs, text="body").first()
     assert row.id is None and row.n_links == 2 and row.groups.count(";") == 1
     assert token_alignment.align_tokens(docs.where("false"), text="body").count() == 0
+
+
+def test_groups_are_written_only_if_asked_for():
+    import pyarrow as pa
+
+    texts = pa.array(TEXTS)
+    (counted, of, row), (written, *same) = (token_alignment.aligned_block(texts, None, written) for written in (False, True))
+    assert [entry._replace(groups="") for entry in written] == counted
+    assert any(entry.groups for entry in written)
+    assert [x.tolist() for x in same] == [of.tolist(), row.tolist()]
